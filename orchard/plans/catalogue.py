@@ -394,3 +394,214 @@ def reviews_typed_load(spark: SparkSession, root: str, out: str | None = None) -
      .write.mode("overwrite").parquet(quarantine_path))
     written = spark.read.parquet(valid_path)
     return written.select(*[F.col(c) for c in cols[:6]], F.col("review_year").cast("int"), "unixReviewTime")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named like the tables; each states what the
+# job of the same name returns, and the tests compare the two.
+
+_DISTINCT_PRODUCTS = "p AS (SELECT DISTINCT ON (asin) * FROM products)"
+
+PRODUCT_RATING_STATS_SQL = f"""
+WITH {_DISTINCT_PRODUCTS},
+s AS (SELECT asin, avg(overall) AS meanRating, count(overall) AS countRating
+      FROM reviews WHERE asin IS NOT NULL GROUP BY asin)
+SELECT p.asin, s.meanRating, CAST(s.countRating AS BIGINT) AS countRating FROM p LEFT JOIN s USING (asin)
+"""
+
+RATING_REPORT_SQL = f"""
+WITH r AS ({PRODUCT_RATING_STATS_SQL})
+SELECT CAST(count(*) AS BIGINT) AS count_total,
+       avg(meanRating) AS mean_meanRating, var_samp(meanRating) AS variance_meanRating,
+       CAST(count(*) FILTER (WHERE meanRating IS NULL) AS BIGINT) AS numNulls_meanRating,
+       avg(countRating) AS mean_countRating, var_samp(countRating) AS variance_countRating,
+       CAST(count(*) FILTER (WHERE countRating IS NULL) AS BIGINT) AS numNulls_countRating
+FROM r
+"""
+
+_CATEGORY = "nullif(categories[1][1], '')"
+
+CATEGORY_REPORT_SQL = f"""
+WITH {_DISTINCT_PRODUCTS},
+e AS (
+  SELECT {_CATEGORY} AS category, k AS bestSalesCategory, salesRank[k] AS bestSalesRank
+  FROM p, unnest(CASE WHEN salesRank IS NULL OR cardinality(salesRank) = 0 THEN [NULL]
+                      ELSE map_keys(salesRank) END) AS t(k)
+)
+SELECT CAST(count(*) AS BIGINT) AS count_total,
+       avg(bestSalesRank) AS mean_bestSalesRank, var_samp(bestSalesRank) AS variance_bestSalesRank,
+       CAST(count(*) FILTER (WHERE category IS NULL) AS BIGINT) AS numNulls_category,
+       CAST(count(DISTINCT category) AS BIGINT) AS countDistinct_category,
+       CAST(count(*) FILTER (WHERE bestSalesCategory IS NULL) AS BIGINT) AS numNulls_bestSalesCategory,
+       CAST(count(DISTINCT bestSalesCategory) AS BIGINT) AS countDistinct_bestSalesCategory
+FROM e
+"""
+
+SALES_RANK_ENTRIES_SQL = f"""
+WITH {_DISTINCT_PRODUCTS}
+SELECT asin, k AS rank_category, CAST(salesRank[k] AS INTEGER) AS rank
+FROM p, unnest(CASE WHEN salesRank IS NULL OR cardinality(salesRank) = 0 THEN [NULL]
+                    ELSE map_keys(salesRank) END) AS t(k)
+"""
+
+RELATED_ID_ENTRIES_SQL = f"""
+WITH {_DISTINCT_PRODUCTS},
+r AS (
+  SELECT asin, k AS relation, related[k] AS ids
+  FROM p, unnest(CASE WHEN related IS NULL OR cardinality(related) = 0 THEN [NULL]
+                      ELSE map_keys(related) END) AS t(k)
+)
+SELECT asin, relation,
+       CASE WHEN len(ids) > 0 THEN CAST(i - 1 AS INTEGER) END AS position,
+       CASE WHEN len(ids) > 0 THEN ids[i] END AS related_asin
+FROM r, unnest(CASE WHEN len(ids) > 0 THEN range(1, len(ids) + 1) ELSE [NULL] END) AS u(i)
+"""
+
+ALSO_VIEWED_PRICE_PER_PRODUCT_SQL = f"""
+WITH {_DISTINCT_PRODUCTS},
+l AS (SELECT asin, related['also_viewed'] AS ids FROM p),
+e AS (SELECT l.asin AS owner, unnest(ids) AS id FROM l),
+j AS (SELECT e.owner, p.price, p.asin IS NOT NULL AS known FROM e LEFT JOIN p ON e.id = p.asin),
+g AS (SELECT owner, avg(price) AS m, sum(CAST(known AS INTEGER)) AS k FROM j GROUP BY owner)
+SELECT l.asin, g.m AS meanPriceAlsoViewed, CAST(len(l.ids) AS INTEGER) AS countAlsoViewed,
+       CAST(CASE WHEN l.ids IS NOT NULL THEN coalesce(g.k, 0) END AS INTEGER) AS known_ids
+FROM l LEFT JOIN g ON l.asin = g.owner
+"""
+
+RELATED_REPORT_SQL = f"""
+WITH r AS ({ALSO_VIEWED_PRICE_PER_PRODUCT_SQL})
+SELECT CAST(count(*) AS BIGINT) AS count_total,
+       avg(meanPriceAlsoViewed) AS mean_meanPriceAlsoViewed,
+       var_samp(meanPriceAlsoViewed) AS variance_meanPriceAlsoViewed,
+       CAST(count(*) FILTER (WHERE meanPriceAlsoViewed IS NULL) AS BIGINT) AS numNulls_meanPriceAlsoViewed,
+       avg(countAlsoViewed) AS mean_countAlsoViewed, var_samp(countAlsoViewed) AS variance_countAlsoViewed,
+       CAST(count(*) FILTER (WHERE countAlsoViewed IS NULL) AS BIGINT) AS numNulls_countAlsoViewed
+FROM r
+"""
+
+DANGLING_REVIEW_PRODUCTS_SQL = """
+SELECT asin, CAST(count(*) AS BIGINT) AS review_count FROM reviews
+WHERE asin IS NOT NULL AND asin NOT IN (SELECT asin FROM products)
+GROUP BY asin
+"""
+
+DANGLING_RELATED_REFS_SQL = f"""
+WITH {_DISTINCT_PRODUCTS},
+r AS (SELECT asin, k AS relation, unnest(related[k]) AS id
+      FROM p, unnest(map_keys(related)) AS t(k) WHERE related IS NOT NULL)
+SELECT relation, id AS missing_id, CAST(count(*) AS BIGINT) AS mentions,
+       CAST(count(DISTINCT asin) AS BIGINT) AS referrers
+FROM r WHERE id IS NOT NULL AND id NOT IN (SELECT asin FROM products)
+GROUP BY relation, id
+"""
+
+
+def _null_pct_sql(table: str, columns: list[tuple[str, bool]], source: str) -> str:
+    parts = []
+    for c, floating in columns:
+        miss = f'"{c}" IS NULL' + (f' OR isnan("{c}")' if floating else "")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+            f"CAST(count(*) FILTER (WHERE {miss}) AS BIGINT) AS missing, "
+            f"round_even(100.0 * count(*) FILTER (WHERE {miss}) / count(*), 2) AS percent, "
+            f"count(*) FILTER (WHERE {miss}) > 0 AS any_missing FROM {source}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+_REVIEW_COLUMNS = [("reviewerID", False), ("asin", False), ("helpful", False), ("overall", True),
+                   ("reviewTime", False), ("unixReviewTime", False)]
+_PRODUCT_COLUMNS = [("asin", False), ("title", False), ("price", True), ("categories", False),
+                    ("salesRank", False), ("related", False)]
+
+CATALOGUE_NULL_PROFILE_SQL = (
+    _null_pct_sql("reviews", _REVIEW_COLUMNS, "reviews")
+    + "\nUNION ALL "
+    + _null_pct_sql("products", _PRODUCT_COLUMNS, "products")
+)
+
+CATALOGUE_QUALITY_AUDIT_SQL = f"""
+WITH {_DISTINCT_PRODUCTS},
+np AS ({_null_pct_sql("reviews", _REVIEW_COLUMNS, "reviews")}
+       UNION ALL {_null_pct_sql("products", _PRODUCT_COLUMNS, "p")})
+SELECT CASE table_name WHEN 'reviews' THEN 'review_null_pct' ELSE 'product_null_pct' END AS "check",
+       column_name AS item, CAST(percent AS DOUBLE) AS value FROM np
+UNION ALL
+SELECT 'price_rating_corr', 'pearson', round_even(corr(p.price, r.overall), 2)
+FROM reviews r JOIN p ON r.asin = p.asin WHERE p.price IS NOT NULL AND r.overall IS NOT NULL
+UNION ALL SELECT 'price_stats', 'mean', avg(price) FROM p
+UNION ALL SELECT 'price_stats', 'std', stddev_samp(price) FROM p
+UNION ALL SELECT 'price_stats', 'min', min(price) FROM p
+UNION ALL SELECT 'price_stats', 'max', max(price) FROM p
+UNION ALL SELECT 'price_stats', '50%', quantile_cont(price, 0.5) FROM p
+UNION ALL
+SELECT 'top_category_count', {_CATEGORY}, CAST(count(*) AS DOUBLE) FROM p
+WHERE {_CATEGORY} IS NOT NULL GROUP BY {_CATEGORY}
+UNION ALL
+SELECT 'dangling_review_asin', 'flag',
+       CAST(EXISTS (SELECT 1 FROM reviews WHERE asin IS NOT NULL AND asin NOT IN (SELECT asin FROM products)) AS DOUBLE)
+UNION ALL
+SELECT 'dangling_related_id', 'flag', CAST(EXISTS (
+  SELECT 1 FROM (SELECT unnest(flatten(map_values(related))) AS id FROM p WHERE related IS NOT NULL)
+  WHERE id IS NOT NULL AND id NOT IN (SELECT asin FROM products)) AS DOUBLE)
+"""
+
+_REVIEWER_MEASURES_SQL = """
+m AS (
+  SELECT reviewerID,
+         count(asin) AS number_products_rated,
+         avg(overall) AS avg_ratings,
+         min(TRY_CAST(split_part(reviewTime, ', ', 2) AS INTEGER)) AS reviewing_since,
+         sum(CASE WHEN regexp_full_match(helpful, '\\[\\s*(\\d+)\\s*,\\s*(\\d+)\\s*\\]')
+                  THEN TRY_CAST(regexp_extract(helpful, '(\\d+)\\s*,', 1) AS INTEGER) END) AS helpful_votes,
+         sum(CASE WHEN regexp_full_match(helpful, '\\[\\s*(\\d+)\\s*,\\s*(\\d+)\\s*\\]')
+                  THEN TRY_CAST(regexp_extract(helpful, ',\\s*(\\d+)', 1) AS INTEGER) END) AS total_votes
+  FROM reviews GROUP BY reviewerID
+)"""
+
+
+def _describe_sql(cols: list[str]) -> str:
+    stats = [("count", "count({c})"), ("mean", "avg({c})"), ("std", "stddev_samp({c})"), ("min", "min({c})"),
+             ("25%", "quantile_cont({c}, 0.25)"), ("50%", "quantile_cont({c}, 0.5)"),
+             ("75%", "quantile_cont({c}, 0.75)"), ("max", "max({c})")]
+    return "\nUNION ALL ".join(
+        f"SELECT '{s}' AS statistic, "
+        + ", ".join(f"round_even(CAST({e.format(c=c)} AS DOUBLE), 2) AS {c}" for c in cols)
+        + " FROM m"
+        for s, e in stats
+    )
+
+
+REVIEWER_REPORT_SQL = f"""
+WITH {_REVIEWER_MEASURES_SQL}
+{_describe_sql(REVIEWER_MEASURES)}
+"""
+
+CATEGORY_YEAR_RATINGS_SQL = f"""
+WITH {_DISTINCT_PRODUCTS},
+r AS (SELECT asin, reviewerID, overall, TRY_CAST(split_part(reviewTime, ', ', 2) AS INTEGER) AS year
+      FROM reviews WHERE asin IS NOT NULL)
+SELECT {_CATEGORY} AS category, r.year, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(overall) AS BIGINT) AS rated, avg(overall) AS mean_rating,
+       CAST(count(DISTINCT reviewerID) AS BIGINT) AS reviewers
+FROM r JOIN p USING (asin) WHERE r.year IS NOT NULL
+GROUP BY 1, 2
+"""
+
+REVIEWS_TYPED_LOAD_SQL = """
+WITH t AS (
+  SELECT reviewerID, asin, overall, unixReviewTime,
+         CASE WHEN regexp_full_match(helpful, '\\[\\s*(\\d+)\\s*,\\s*(\\d+)\\s*\\]')
+              THEN TRY_CAST(regexp_extract(helpful, '(\\d+)\\s*,', 1) AS INTEGER) END AS h,
+         CASE WHEN regexp_full_match(helpful, '\\[\\s*(\\d+)\\s*,\\s*(\\d+)\\s*\\]')
+              THEN TRY_CAST(regexp_extract(helpful, ',\\s*(\\d+)', 1) AS INTEGER) END AS t,
+         CASE WHEN regexp_full_match(reviewTime, '\\d{2} \\d{1,2}, \\d{4}')
+              THEN CAST(try_strptime(reviewTime, '%m %d, %Y') AS DATE) END AS d
+  FROM reviews
+)
+SELECT reviewerID, asin, overall, h AS helpful_votes, t AS total_votes, d AS review_date,
+       CAST(year(d) AS INTEGER) AS review_year, unixReviewTime
+FROM t
+WHERE asin IS NOT NULL AND h IS NOT NULL AND t IS NOT NULL AND h <= t AND d IS NOT NULL
+  AND (overall IS NULL OR (NOT isnan(overall) AND overall BETWEEN 1 AND 5))
+"""
