@@ -31,8 +31,9 @@ def long_values(df: DataFrame, cols: Sequence[str], name: str = "column_name", v
     return casted.unpivot(ids, list(cols), name, value)
 
 
-def rank_within(df: DataFrame, group: Sequence[str], order: str, partitions: int | None = None) -> DataFrame:
-    """Add ``pos``: the zero-based rank of each row by ``order`` inside its ``group``.
+def rank_within(df: DataFrame, group: Sequence[str], order: str | Sequence[str],
+                partitions: int | None = None) -> DataFrame:
+    """Add ``pos``: the zero-based rank of each row by ``order`` (one or more columns) inside its ``group``.
 
     Distributed: range partitioning by (group, order), a sort inside each
     partition, and offsets from a per-partition count table (at most
@@ -42,7 +43,7 @@ def rank_within(df: DataFrame, group: Sequence[str], order: str, partitions: int
     group = list(group)
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    keys = [*group, order]
+    keys = [*group, *([order] if isinstance(order, str) else list(order))]
     ranged = (
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
