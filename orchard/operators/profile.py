@@ -184,3 +184,29 @@ def summary_row(df: DataFrame, measures: Sequence[str], total_name: str = "count
             F.count_if(F.col(m).isNull()).alias(f"numNulls_{m}"),
         ]
     return df.agg(*aggs)
+
+
+def prefix_sum(df: DataFrame, group: Sequence[str], order: str | Sequence[str], value: str,
+               partitions: int | None = None) -> DataFrame:
+    """Add ``cum_before``: the sum of ``value`` over rows earlier by ``order`` inside ``group``.
+
+    Distributed like ``rank_within``: range partitions, a running sum inside
+    each partition, and broadcast per-partition totals as offsets.
+    """
+    group = list(group)
+    order = [order] if isinstance(order, str) else list(order)
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [*group, *order]
+    ranged = df.repartitionByRange(n_parts, *keys).withColumn("_pid", F.spark_partition_id())
+    local_w = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(local_w), F.lit(0)))
+    totals = ranged.groupBy("_pid", *group).agg(F.sum(value).alias("_tot"))
+    w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    renamed = {g: f"_g{i}" for i, g in enumerate(group)}
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(w), F.lit(0))).select(
+        F.col("_pid").alias("_opid"), *[F.col(g).alias(renamed[g]) for g in group], "_off"
+    )
+    cond = [F.col("_pid") == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(renamed[g])) for g in group]
+    joined = local.join(F.broadcast(offsets), cond, "inner")
+    return joined.select(*df.columns, (F.col("_off") + F.col("_local")).alias("cum_before"))
