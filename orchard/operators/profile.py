@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orchard.functions.columns import is_missing
+from orchard.session import cut_lineage
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -37,14 +38,18 @@ def rank_within(df: DataFrame, group: Sequence[str], order: str | Sequence[str],
 
     Distributed: range partitioning by (group, order), a sort inside each
     partition, and offsets from a per-partition count table (at most
-    partitions x groups rows). Rows tied in ``order`` receive consecutive
+    partitions x groups rows). The partitioned rows are checkpointed once,
+    so this step is eager. Rows tied in ``order`` receive consecutive
     ranks in an arbitrary order, which never changes an order statistic.
     """
     group = list(group)
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [*group, *([order] if isinstance(order, str) else list(order))]
-    ranged = (
+    # Materialised once: the partition ids and local positions must be the
+    # same in both branches below, and a re-run of the range shuffle could
+    # sample different bounds.
+    ranged = cut_lineage(
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
@@ -198,7 +203,7 @@ def prefix_sum(df: DataFrame, group: Sequence[str], order: str | Sequence[str],
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [*group, *order]
-    ranged = df.repartitionByRange(n_parts, *keys).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *keys).withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(local_w), F.lit(0)))
     totals = ranged.groupBy("_pid", *group).agg(F.sum(value).alias("_tot"))
