@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from orchard.functions.columns import keyed_uniform
@@ -19,7 +20,7 @@ HIDDEN = [128, 64, 32, 16]
 VALIDATION_SHARE = 0.2
 
 
-@pandas_udf("array<float>")
+@pandas_udf(T.ArrayType(T.FloatType()))
 def bytes_to_unit_floats(raw: pd.Series) -> pd.Series:
     """Unsigned bytes as float32 values b / 255, in stored order (Arrow batches, vectorised)."""
     return raw.map(lambda b: (np.frombuffer(b, dtype=np.uint8).astype(np.float32) / np.float32(255.0)))
