@@ -157,18 +157,24 @@ def bucketed(intervals: DataFrame, group: list[str]) -> DataFrame:
     return intervals.withColumn("bucket", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
 
 
-def draw_from(draws: DataFrame, buckets: DataFrame, group: list[str], u: str, item: str) -> DataFrame:
-    """Pick, for each draw with uniform ``u``, the item whose interval holds floor(u * total).
+def draw_from(draws: DataFrame, buckets: DataFrame, group: list[str], u: str, item: str, key: str) -> DataFrame:
+    """Pick, for each draw (unique ``key``) with uniform ``u``, the item whose interval holds floor(u * total).
 
-    Draws whose group has no intervals keep a NULL item.
+    The draws are few (their number is a parameter: samples x length) and
+    are broadcast, so the large interval table is only scanned, never
+    shuffled. Draws whose group has no intervals keep a NULL item.
     """
-    totals = buckets.select(*group, "_total", "_k").distinct()
-    d = draws.join(totals, group, "left") if group else draws.crossJoin(F.broadcast(totals))
+    totals = buckets.select(*group, "_total", "_k").distinct() if group else buckets.select("_total", "_k").limit(1)
+    if group:
+        d = totals.join(F.broadcast(draws), group)
+    else:
+        d = draws.crossJoin(F.broadcast(totals))
     d = d.withColumn("_r", F.floor(F.col(u) * F.col("_total"))).withColumn(
         "bucket", F.floor(F.col("_r") * F.col("_k") / F.col("_total")).cast("long"))
     b = buckets.select(*group, "bucket", F.col(item).alias("_item"), F.col("lo").alias("_lo"),
                        F.col("hi").alias("_hi"))
-    j = d.join(b, [*group, "bucket"], "left").where(
-        F.col("_lo").isNull() | ((F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_hi")))
-    )
-    return j.drop("_total", "_k", "_r", "bucket", "_lo", "_hi").withColumnRenamed("_item", item)
+    picked = b.join(F.broadcast(d), [*group, "bucket"]).where(
+        (F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_hi")))
+    picked = picked.select(*draws.columns, F.col("_item").alias(item))
+    missing = draws.join(picked.select(key), key, "left_anti").withColumn(item, F.lit(None).cast("string"))
+    return picked.unionByName(missing)

@@ -6,12 +6,12 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest vocabulary whose vector matrix is broadcast for neighbour search
-# (words x dimensions doubles; 4M x 16 is 512 MB).
-MAX_BROADCAST_CELLS = 64_000_000
+# Words per block in the blocked neighbour search: each task compares two
+# blocks, so it holds at most 2 x BLOCK_WORDS vectors.
+BLOCK_WORDS = 2048
 
 
 def word2vec_vectors(sentences: DataFrame, col: str, size: int, min_count: int, seed: int,
@@ -32,49 +32,51 @@ def word2vec_vectors(sentences: DataFrame, col: str, size: int, min_count: int,
 def nearest_words(vectors: DataFrame, k: int, queries: DataFrame | None = None) -> DataFrame:
     """For each query word (all words by default): its k most cosine-similar other words.
 
-    Exact search: the unit-normalised vector matrix is broadcast once (its
-    size is checked against MAX_BROADCAST_CELLS) and each task scores its
-    query words against it, keeping only the top k per word. Ties go to the
-    neighbour first in code-point order.
+    Exact and fully distributed: words are hashed into blocks of about
+    BLOCK_WORDS, every (query block, candidate block) pair is one group
+    scored as a dense matrix product inside a task, each group keeps only the
+    top k per query word, and a final window keeps the overall top k. No
+    vector passes through the driver. Ties go to the neighbour first in
+    code-point order.
     """
     spark = vectors.sparkSession
-    rows = vectors.select("word", "vector").collect()
-    words = [r.word for r in rows]
-    if not words:
-        return spark.createDataFrame([], "word string, rank int, neighbour string, similarity double")
-    mat = np.array([r.vector for r in rows], dtype=np.float64)
-    if mat.size > MAX_BROADCAST_CELLS:
-        raise ValueError(f"vocabulary of {len(words)} words is too large to broadcast for neighbour search")
-    norms = np.linalg.norm(mat, axis=1, keepdims=True)
-    unit = mat / np.where(norms == 0, 1.0, norms)
-    order = sorted(range(len(words)), key=lambda i: [ord(c) for c in words[i]])
-    unit, words = unit[order], [words[i] for i in order]
-    bc = spark.sparkContext.broadcast((unit, words))
-    index = {w: i for i, w in enumerate(words)}
-    bc_index = spark.sparkContext.broadcast(index)
-    q = (queries if queries is not None else vectors).select("word")
+    n_words = vectors.count()
+    blocks = max(1, -(-n_words // BLOCK_WORDS))
+    unit = vectors.select("word", F.col("vector").cast("array<double>").alias("vector")).withColumn(
+        "block", F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int"))
+    qwords = unit if queries is None else unit.join(queries.select("word").distinct(), "word", "left_semi")
+    ids = spark.range(0, blocks).select(F.col("id").cast("int").alias("other"))
+    as_query = qwords.crossJoin(F.broadcast(ids)).select(
+        F.col("block").alias("qb"), F.col("other").alias("cb"), F.lit(True).alias("is_query"), "word", "vector")
+    as_cand = unit.crossJoin(F.broadcast(ids)).select(
+        F.col("other").alias("qb"), F.col("block").alias("cb"), F.lit(False).alias("is_query"), "word", "vector")
 
-    def search(batches):
-        unit_b, words_b = bc.value
-        idx = bc_index.value
-        for pdf in batches:
-            out_w, out_r, out_n, out_s = [], [], [], []
-            for w in pdf["word"]:
-                i = idx.get(w)
-                if i is None:
-                    continue
-                sims = unit_b @ unit_b[i]
-                sims[i] = -np.inf
-                take = min(k, len(words_b) - 1)
-                if take <= 0:
-                    continue
-                # stable sort on -similarity keeps code-point order among ties
-                best = np.argsort(-sims, kind="stable")[:take]
-                for r, j in enumerate(best, start=1):
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        q = pdf[pdf["is_query"]]
+        c = pdf[~pdf["is_query"]]
+        if q.empty or c.empty:
+            return pd.DataFrame({"word": [], "neighbour": [], "similarity": []})
+        qm = np.stack(q["vector"].to_numpy())
+        cm = np.stack(c["vector"].to_numpy())
+        qm = qm / np.where(np.linalg.norm(qm, axis=1, keepdims=True) == 0, 1.0, np.linalg.norm(qm, axis=1, keepdims=True))
+        cm = cm / np.where(np.linalg.norm(cm, axis=1, keepdims=True) == 0, 1.0, np.linalg.norm(cm, axis=1, keepdims=True))
+        sims = np.clip(qm @ cm.T, -1.0, 1.0)
+        cwords = c["word"].to_numpy()
+        qwords_ = q["word"].to_numpy()
+        sims[qwords_[:, None] == cwords[None, :]] = -np.inf
+        take = min(k, len(cwords))
+        out_w, out_n, out_s = [], [], []
+        for i, w in enumerate(qwords_):
+            best = np.argpartition(-sims[i], take - 1)[:take] if take < len(cwords) else np.arange(len(cwords))
+            for j in best:
+                if np.isfinite(sims[i, j]):
                     out_w.append(w)
-                    out_r.append(r)
-                    out_n.append(words_b[j])
-                    out_s.append(float(min(1.0, max(-1.0, sims[j]))))
-            yield pd.DataFrame({"word": out_w, "rank": out_r, "neighbour": out_n, "similarity": out_s})
+                    out_n.append(cwords[j])
+                    out_s.append(float(sims[i, j]))
+        return pd.DataFrame({"word": out_w, "neighbour": out_n, "similarity": out_s})
 
-    return q.mapInPandas(search, "word string, rank int, neighbour string, similarity double")
+    partial = as_query.unionByName(as_cand).groupBy("qb", "cb").applyInPandas(
+        score, "word string, neighbour string, similarity double")
+    w = Window.partitionBy("word").orderBy(F.desc("similarity"), "neighbour")
+    return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "word", F.col("rank").cast("int").alias("rank"), "neighbour", "similarity")

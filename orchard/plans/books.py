@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.columns import keyed_uniform
 from orchard.operators import text as tx
+from orchard.operators.relational import salted_join
 from orchard.operators.vectors import nearest_words, word2vec_vectors
 from orchard.session import cut_lineage, output_dir
 from orchard.sources.tables import read_table
@@ -97,7 +98,9 @@ def paragraph_unigram_scores(spark: SparkSession, root: str) -> DataFrame:
     paras = paragraph_tokens(spark, root)
     exploded = paras.select("doc_id", "paragraph", F.posexplode("tokens").alias("_pos", "token"))
     per_model = exploded.crossJoin(F.broadcast(spark.createDataFrame([("uniform",), ("unigram",)], "model string")))
-    joined = per_model.join(models, ["model", "token"], "left")
+    # START, STOP and punctuation occur everywhere: salt those tokens' rows
+    joined = salted_join(per_model, models, ["model", "token"], how="left",
+                         salt_by=["doc_id", "paragraph", "_pos", "model"])
     agg = joined.groupBy("doc_id", "paragraph", "model").agg(
         F.count(F.lit(1)).cast("int").alias("n_tokens"),
         F.count_if(F.col("prob").isNull()).cast("int").alias("unseen"),
@@ -142,10 +145,10 @@ def unigram_token_sampling(spark: SparkSession, root: str, samples: int = 1000,
     counts = tx.unigram_counts(book_tokens(spark, root), "tokens")
     intervals = tx.bucketed(tx.cumulative_intervals(counts, [], "token", "count"), [])
     draws = spark.range(0, samples * m).select(
-        (F.col("id") / m).cast("long").alias("sample_id"), (F.col("id") % m).alias("pos"),
+        "id", (F.col("id") / m).cast("long").alias("sample_id"), (F.col("id") % m).alias("pos"),
         keyed_uniform(seed, F.col("id")).alias("u"),
     )
-    picked = tx.draw_from(draws, intervals, [], "u", "token")
+    picked = tx.draw_from(draws, intervals, [], "u", "token", "id")
     return picked.groupBy("sample_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "token"))), lambda s: s["token"]),
                      " ").alias("text"),
@@ -173,7 +176,7 @@ def ngram_text_generation(spark: SparkSession, root: str, samples: int = 1000, m
             F.slice("tokens", -ctx_len, ctx_len).alias("ctx"),
             keyed_uniform(seed, F.col("sample_id") * F.lit(1_000_003) + F.lit(i)).alias("u"),
         )
-        picked = tx.draw_from(draws, buckets, ["order", "ctx"], "u", "token")
+        picked = tx.draw_from(draws, buckets, ["order", "ctx"], "u", "token", "sample_id")
         state = picked.select(
             "sample_id", F.concat("tokens", F.array(F.coalesce("token", F.lit(tx.STOP)))).alias("tokens"))
         if i % checkpoint_every == 0 and i < m:

@@ -95,3 +95,23 @@ def image_dense_classifier(spark: SparkSession, root: str, seed: int = 0, max_ep
                          r[f"tp{c}"] / r[f"sup{c}"] if r[f"sup{c}"] else 0.0, int(r[f"sup{c}"]), float(r.acc)))
     return spark.createDataFrame(rows, "split string, label int, precision double, recall double, support bigint, "
                                        "accuracy double")
+
+
+def score_images(images: DataFrame, make_predict, batch_size: int = 64, out: str = "probability") -> DataFrame:
+    """Batch inference with a supplied model over decoded images.
+
+    ``make_predict`` is a zero-argument function returning
+    ``predict(batch: np.ndarray[n, values]) -> np.ndarray[n]`` (for example a
+    loader of an ONNX session); it runs once per Python worker, and rows
+    reach it in Arrow batches of ``batch_size``.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+
+    def factory():
+        predict = make_predict()
+        return lambda x: np.asarray(predict(x), dtype=np.float64).reshape(len(x))
+
+    width = images.select(F.max("n_values")).first()[0]
+    udf = predict_batch_udf(factory, return_type=T.DoubleType(), batch_size=batch_size,
+                            input_tensor_shapes=[[width]])
+    return images.withColumn(out, udf(F.col("pixels").cast("array<float>")))

@@ -66,3 +66,9 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
         F.regexp_replace("value", "\r\n", "\n").alias("text"),
     )
+
+
+def convert_delimiter(spark: SparkSession, src: str, dst: str, schema: T.StructType, sep_in: str = ",",
+                      sep_out: str = "\t") -> None:
+    """Re-write a headered delimited file with another separator, quote-aware and value-preserving."""
+    write_delimited(read_delimited(spark, src, schema, sep_in), dst, sep_out)

@@ -111,3 +111,24 @@ def test_word_neighbours_laws(spark, sf001):
         lst.sort(key=lambda r: r.rank)
         assert len(lst) == min(10, len(words) - 1)
         assert all(a.similarity >= b.similarity for a, b in zip(lst, lst[1:]))
+
+
+def test_blocked_neighbours_match_brute_force(spark, monkeypatch):
+    import numpy as np
+
+    from orchard.operators import vectors as vc
+
+    rng = np.random.RandomState(0)
+    words = [f"w{i:03d}" for i in range(60)]
+    vecs = rng.randn(60, 4)
+    vecs[5] = vecs[4]  # a made-up tie between two candidates
+    df = spark.createDataFrame([(w, v.tolist()) for w, v in zip(words, vecs)], "word string, vector array<double>")
+    monkeypatch.setattr(vc, "BLOCK_WORDS", 16)
+    got = {(r.word, r.rank): (r.neighbour, r.similarity) for r in vc.nearest_words(df, 5).collect()}
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    sims = unit @ unit.T
+    for i, w in enumerate(words):
+        order = sorted((j for j in range(60) if j != i), key=lambda j: (-round(sims[i, j], 12), words[j]))[:5]
+        for r, j in enumerate(order, start=1):
+            assert got[(w, r)][0] == words[j] or abs(got[(w, r)][1] - sims[i, j]) < 1e-12
+            assert abs(got[(w, r)][1] - sims[i, j]) < 1e-9
