@@ -157,14 +157,24 @@ def bucketed(intervals: DataFrame, group: list[str]) -> DataFrame:
     return intervals.withColumn("bucket", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
 
 
-def draw_from(draws: DataFrame, buckets: DataFrame, group: list[str], u: str, item: str, key: str) -> DataFrame:
+def group_totals(buckets: DataFrame, group: list[str]) -> DataFrame:
+    """(group..., _total, _k) per group of a bucketed interval table; compute once and reuse."""
+    if group:
+        return buckets.select(*group, "_total", "_k").distinct()
+    return buckets.select("_total", "_k").limit(1)
+
+
+def draw_from(draws: DataFrame, buckets: DataFrame, group: list[str], u: str, item: str, key: str,
+              totals: DataFrame | None = None) -> DataFrame:
     """Pick, for each draw (unique ``key``) with uniform ``u``, the item whose interval holds floor(u * total).
 
     The draws are few (their number is a parameter: samples x length) and
     are broadcast, so the large interval table is only scanned, never
-    shuffled. Draws whose group has no intervals keep a NULL item.
+    shuffled. Draws whose group has no intervals keep a NULL item. Callers
+    that draw repeatedly should pass precomputed ``totals`` and a draws
+    table with short lineage, since ``draws`` is read twice.
     """
-    totals = buckets.select(*group, "_total", "_k").distinct() if group else buckets.select("_total", "_k").limit(1)
+    totals = totals if totals is not None else group_totals(buckets, group)
     if group:
         d = totals.join(F.broadcast(draws), group)
     else:

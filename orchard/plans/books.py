@@ -157,17 +157,19 @@ def unigram_token_sampling(spark: SparkSession, root: str, samples: int = 1000,
 
 
 def ngram_text_generation(spark: SparkSession, root: str, samples: int = 1000, m: int = 30,
-                          seed: int = 0, n: int = NGRAM_ORDER, checkpoint_every: int = 5) -> DataFrame:
+                          seed: int = 0, n: int = NGRAM_ORDER) -> DataFrame:
     """Generate texts from the shelf's n-gram model, all samples advancing together.
 
     Step i draws from P(. | last min(i, n-1) tokens) of the matching order
     through a bucketed join on (order, context, bucket); a context the model
-    lacks emits STOP. Lineage is cut with reliable checkpoints.
+    lacks emits STOP. The sample state (one short row per sample) is
+    checkpointed after every step, so each step plans against a fixed input.
     """
     counts = tx.ngram_counts(book_tokens(spark, root), "tokens", n)
     nexts = counts.select("order", F.col("n1gram").alias("ctx"), F.element_at("ngram", -1).alias("token"), "count")
     buckets = cut_lineage(tx.bucketed(tx.cumulative_intervals(nexts, ["order", "ctx"], "token", "count"),
                                       ["order", "ctx"]))
+    totals = cut_lineage(tx.group_totals(buckets, ["order", "ctx"]))
     state = spark.range(0, samples).select(F.col("id").alias("sample_id"), F.array(F.lit(tx.START)).alias("tokens"))
     for i in range(1, m + 1):
         ctx_len = min(i, n - 1)
@@ -176,11 +178,9 @@ def ngram_text_generation(spark: SparkSession, root: str, samples: int = 1000, m
             F.slice("tokens", -ctx_len, ctx_len).alias("ctx"),
             keyed_uniform(seed, F.col("sample_id") * F.lit(1_000_003) + F.lit(i)).alias("u"),
         )
-        picked = tx.draw_from(draws, buckets, ["order", "ctx"], "u", "token", "sample_id")
-        state = picked.select(
-            "sample_id", F.concat("tokens", F.array(F.coalesce("token", F.lit(tx.STOP)))).alias("tokens"))
-        if i % checkpoint_every == 0 and i < m:
-            state = cut_lineage(state)
+        picked = tx.draw_from(draws, buckets, ["order", "ctx"], "u", "token", "sample_id", totals)
+        state = cut_lineage(picked.select(
+            "sample_id", F.concat("tokens", F.array(F.coalesce("token", F.lit(tx.STOP)))).alias("tokens")))
     return state.select("sample_id", "tokens", F.size("tokens").cast("int").alias("n_tokens"))
 
 
