@@ -35,7 +35,7 @@ def image_pixels_normalized(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_dense_classifier(spark: SparkSession, root: str, seed: int = 0, max_epochs: int = 100,
-                           patience: int = 3, lr: float = 0.01, out: str | None = None) -> DataFrame:
+                           patience: int = 3, lr: float = 0.001, out: str | None = None) -> DataFrame:
     """12288-128-64-32-16-1 network; early stopping on validation loss, best weights kept and saved.
 
     The report scores the model reloaded from its saved weights, so a later
@@ -55,7 +55,8 @@ def image_dense_classifier(spark: SparkSession, root: str, seed: int = 0, max_ep
     mean_img = (table.where(F.col("role") == "train").select(F.posexplode("x").alias("i", "v"))
                 .groupBy("i").agg(F.avg("v").alias("m")).orderBy("i").collect())
     shift = [float(r.m) for r in mean_img]
-    spec = nets.NetSpec([width, *HIDDEN, 1], hidden="relu", output="sigmoid", loss="bce", lr=lr, batch=8, seed=seed,
+    # tanh hidden units and a small step generalise from a few dozen images
+    spec = nets.NetSpec([width, *HIDDEN, 1], hidden="tanh", output="sigmoid", loss="bce", lr=lr, batch=8, seed=seed,
                         x_shift=shift, x_scale=[1.0] * width)
     train = nets.training_partitions(table.where(F.col("role") == "train")).cache()
     val = table.where(F.col("role") == "val")
