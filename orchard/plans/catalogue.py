@@ -352,6 +352,27 @@ def category_year_ratings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def helpful_vote_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Helpful and total votes per top category and review year, and their share.
+
+    Votes come from parsed '[h, t]' pairs (unparsable pairs are skipped);
+    reviews are summed per (asin, year) before the salted join to the
+    catalogue. Reviews of unknown products are left out; a NULL category is
+    its own group.
+    """
+    cats = load_products(spark, root).select("asin", top_category("categories").alias("category"))
+    h, t = vote_pair("helpful")
+    votes = load_reviews(spark, root).select(
+        "asin", year_after_comma("reviewTime").alias("year"), h.alias("h"), t.alias("t")
+    ).where(F.col("asin").isNotNull() & F.col("year").isNotNull() & F.col("h").isNotNull())
+    pre = votes.groupBy("asin", "year").agg(F.count(F.lit(1)).alias("n"), F.sum("h").alias("h"), F.sum("t").alias("t"))
+    joined = salted_join(pre, cats, ["asin"], "inner", salt_by=["asin", "year"])
+    out = joined.groupBy("category", "year").agg(
+        F.sum("n").cast("bigint").alias("voted_reviews"), F.sum("h").cast("bigint").alias("helpful_votes"),
+        F.sum("t").cast("bigint").alias("total_votes"))
+    return out.withColumn("helpful_share", F.try_divide(F.col("helpful_votes"), F.col("total_votes")).cast("double"))
+
+
 # ---------------------------------------------------------------- typed load
 
 
@@ -605,3 +626,16 @@ FROM t
 WHERE asin IS NOT NULL AND h IS NOT NULL AND t IS NOT NULL AND h <= t AND d IS NOT NULL
   AND (overall IS NULL OR (NOT isnan(overall) AND overall BETWEEN 1 AND 5))
 """
+
+HELPFUL_VOTE_SHARE_BY_CATEGORY_SQL = f"""
+WITH {_DISTINCT_PRODUCTS},
+v AS (SELECT asin, TRY_CAST(split_part(reviewTime, ', ', 2) AS INTEGER) AS year,
+             TRY_CAST(regexp_extract(helpful, '^\\[\\s*(\\d+)\\s*,\\s*(\\d+)\\s*\\]$', 1) AS INTEGER) AS h,
+             TRY_CAST(regexp_extract(helpful, '^\\[\\s*(\\d+)\\s*,\\s*(\\d+)\\s*\\]$', 2) AS INTEGER) AS t
+      FROM reviews WHERE asin IS NOT NULL)
+SELECT {_CATEGORY} AS category, v.year, CAST(count(*) AS BIGINT) AS voted_reviews,
+       CAST(sum(h) AS BIGINT) AS helpful_votes, CAST(sum(t) AS BIGINT) AS total_votes,
+       CAST(sum(h) AS DOUBLE) / nullif(sum(t), 0) AS helpful_share
+FROM v JOIN p USING (asin) WHERE v.year IS NOT NULL AND h IS NOT NULL AND t IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.session import output_dir
+from orchard.session import is_dir, list_names, output_dir, path_exists
 from orchard.sources.tables import SCHEMAS, table_path
 
 SECONDS_PER_DAY = 86400
@@ -26,16 +26,14 @@ def review_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> D
     """Reviews as a file stream: a folder of review files, or a single review file."""
     path = table_path(root, "reviews")
     reader = spark.readStream.schema(SCHEMAS["reviews"]).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def _latest_version(path: str) -> str | None:
-    if not os.path.isdir(path):
-        return None
-    done = sorted(d for d in os.listdir(path)
-                  if d.startswith("batch=") and os.path.exists(os.path.join(path, d, "_SUCCESS")))
+def _latest_version(spark: SparkSession, path: str) -> str | None:
+    done = sorted(d for d in list_names(spark, path)
+                  if d.startswith("batch=") and path_exists(spark, os.path.join(path, d, "_SUCCESS")))
     return os.path.join(path, done[-1]) if done else None
 
 
@@ -54,7 +52,7 @@ def _run_to_table(spark: SparkSession, aggregated: DataFrame, out: str, finish)
              .option("checkpointLocation", os.path.join(out, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    latest = _latest_version(table)
+    latest = _latest_version(spark, table)
     if latest is None:
         raise RuntimeError("the stream produced no result table")
     return spark.read.parquet(latest)
