@@ -36,7 +36,7 @@ def nearest_words(vectors: DataFrame, k: int, queries: DataFrame | None = None)
     BLOCK_WORDS, every (query block, candidate block) pair is one group
     scored as a dense matrix product inside a task, each group keeps only the
     top k per query word, and a final window keeps the overall top k. No
-    vector passes through the driver. Ties go to the neighbour first in
+    vector passes through the Spark driver. Ties go to the neighbour first in
     code-point order.
     """
     spark = vectors.sparkSession
