@@ -373,6 +373,26 @@ def helpful_vote_share_by_category(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("helpful_share", F.try_divide(F.col("helpful_votes"), F.col("total_votes")).cast("double"))
 
 
+def reviewer_category_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer: reviews of known products, distinct top categories, and the top category's share.
+
+    Reviews are counted per (reviewer, asin) before the salted join to the
+    catalogue, then per (reviewer, category); a NULL category counts as one
+    category of its own. The share is the largest per-category count over
+    the reviewer's reviews of known products.
+    """
+    cats = load_products(spark, root).select("asin", top_category("categories").alias("category"))
+    pre = load_reviews(spark, root).where(F.col("asin").isNotNull()).groupBy("reviewerID", "asin").agg(
+        F.count(F.lit(1)).alias("n"))
+    joined = salted_join(pre, cats, ["asin"], "inner", salt_by=["reviewerID", "asin"])
+    per_cat = joined.groupBy("reviewerID", "category").agg(F.sum("n").alias("n"))
+    return per_cat.groupBy("reviewerID").agg(
+        F.sum("n").cast("bigint").alias("reviews"),
+        F.count(F.lit(1)).cast("bigint").alias("categories"),
+        (F.max("n") / F.sum("n")).alias("top_category_share"),
+    )
+
+
 # ---------------------------------------------------------------- typed load
 
 
@@ -639,3 +659,12 @@ SELECT {_CATEGORY} AS category, v.year, CAST(count(*) AS BIGINT) AS voted_review
 FROM v JOIN p USING (asin) WHERE v.year IS NOT NULL AND h IS NOT NULL AND t IS NOT NULL
 GROUP BY 1, 2
 """
+
+REVIEWER_CATEGORY_BREADTH_SQL = f"""
+WITH {_DISTINCT_PRODUCTS},
+c AS (SELECT r.reviewerID, {_CATEGORY} AS category, count(*) AS n
+      FROM reviews r JOIN p USING (asin) WHERE r.asin IS NOT NULL GROUP BY 1, 2)
+SELECT reviewerID, CAST(sum(n) AS BIGINT) AS reviews, CAST(count(*) AS BIGINT) AS categories,
+       max(n) / sum(n) AS top_category_share
+FROM c GROUP BY reviewerID
+"""

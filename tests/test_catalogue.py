@@ -7,7 +7,7 @@ SQL_CHECKED = [
     "product_rating_stats", "rating_report", "category_report", "sales_rank_entries", "related_id_entries",
     "also_viewed_price_per_product", "related_report", "dangling_review_products", "dangling_related_refs",
     "catalogue_null_profile", "catalogue_quality_audit", "reviewer_report", "category_year_ratings",
-    "helpful_vote_share_by_category",
+    "helpful_vote_share_by_category", "reviewer_category_breadth",
     "reviews_typed_load",
 ]
 
