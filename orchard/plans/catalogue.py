@@ -23,7 +23,7 @@ from orchard.functions.columns import (
     vote_pair,
     year_after_comma,
 )
-from orchard.operators.profile import describe, null_profile, pearson, summary_row, exact_quantiles
+from orchard.operators.profile import describe, null_profile, pearson, summary_row
 from orchard.operators.relational import anti_join, distinct_by, salted_join
 from orchard.session import output_dir
 from orchard.sources.files import save_report

@@ -10,7 +10,7 @@ import os
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, PCA, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.stat import Summarizer
