@@ -120,3 +120,24 @@ def test_residual_diagnostics_shape(spark, sf001):
     qq = sorted(kinds["qq"], key=lambda r: r.i)
     assert all(a.y <= b.y for a, b in zip(qq, qq[1:]))
     assert math.isclose(sum(r.y for r in kinds["series"]), 0.0, abs_tol=1e-6)
+
+
+def test_ks_exact_p_matches_enumeration():
+    from itertools import combinations
+
+    import numpy as np
+
+    rng = np.random.RandomState(5)
+    pooled = rng.permutation(9).astype(float)
+    a, b = pooled[:4], pooled[4:]
+
+    def stat(x, y):
+        grid = np.sort(np.r_[x, y])
+        fx = np.searchsorted(np.sort(x), grid, side="right") / len(x)
+        fy = np.searchsorted(np.sort(y), grid, side="right") / len(y)
+        return np.abs(fx - fy).max()
+
+    d = stat(a, b)
+    splits = [np.array(c) for c in combinations(range(9), 4)]
+    count = sum(stat(pooled[s], np.delete(pooled, s)) >= d - 1e-12 for s in splits)
+    assert math.isclose(stats.ks_exact_p(d, 4, 5), count / len(splits), rel_tol=1e-9)
