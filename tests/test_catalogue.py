@@ -68,3 +68,23 @@ def test_related_literal_parse_round_trip(spark):
     assert rows["a"] == {"also_viewed": ["0001", "0001"], "also_bought": []}
     assert list(rows["a"].keys()) == ["also_viewed", "also_bought"]
     assert rows["b"] is None and rows["c"] == {}
+
+
+def test_typed_load_rerun_does_not_duplicate(spark, sf0001, tmp_path):
+    out = str(tmp_path / "load")
+    first = cat.reviews_typed_load(spark, sf0001, out=out).count()
+    second = cat.reviews_typed_load(spark, sf0001, out=out).count()
+    quarantine = spark.read.parquet(f"{out}/quarantine").count()
+    assert first == second and first + quarantine == cat.load_reviews(spark, sf0001).count()
+
+
+def test_report_keeps_null_fields(spark, tmp_path):
+    import glob
+    import json
+
+    from orchard.sources.files import save_report
+
+    df = spark.createDataFrame([(1, None)], "count_total long, variance_x double")
+    save_report(df, str(tmp_path / "r.json"))
+    text = "".join(open(p).read() for p in glob.glob(str(tmp_path / "r.json" / "part-*")))
+    assert json.loads(text.strip()) == {"count_total": 1, "variance_x": None}
