@@ -68,9 +68,9 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
     shares = cut_lineage(totals.withColumn("share", F.col("total") / overall))
     a = exponent(shares, target_entropy, max_repeats)
     largest = shares.agg(F.max("share")).first()[0] or 1.0
-    reads = shares.withColumn("reads", F.pow(F.col("share") / largest, F.lit(a - 1)) + 1e-9)
-    passes = F.floor("reads").cast("int")
-    part = reads.select("s", passes.alias("passes"), ((F.col("reads") - passes) * F.col("total")).alias("budget"))
+    reads = shares.withColumn("reads", F.pow(F.col("share") / largest, F.lit(a - 1)))
+    passes = F.floor(F.col("reads") + 1e-6).cast("int")
+    part = reads.select("s", passes.alias("passes"), (F.greatest(F.col("reads") - passes - 1e-6, F.lit(0.0)) * F.col("total")).alias("budget"))
 
     running = F.sum("tokens").over(Window.partitionBy("s").orderBy("block")) - F.col("tokens")
     blocks = places.groupBy("s", "block").agg(F.sum("tokens").alias("tokens")).withColumn("before", running)
