@@ -38,7 +38,8 @@ def spread_lines(docs: DataFrame, text: str = "text", site: str = "source", min_
     lines = lines.select("site", _line_key(F.col("l")).alias("line"))
     estimates = lines.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites")).where(F.col("sites") >= min_sites / 2)
     near = F.col("sites") <= 2 * min_sites
-    exact = (lines.join(estimates.where(near).select("line"), "line", "left_semi").distinct()
+    # a line's rows are reduced to its sites before they meet
+    exact = (lines.distinct().join(estimates.where(near).select("line"), "line", "left_semi")
              .groupBy("line").count().where(F.col("count") >= min_sites).select("line"))
     return estimates.where(~near).select("line").unionByName(exact)
 
