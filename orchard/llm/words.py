@@ -77,6 +77,7 @@ class Words:
         np.cumsum(_CODES[lower][data] * _power_table(_BASE, len(data)), out=sums[1:])
         raw = (sums[self.ends] - sums[self.starts]) * _power_table(_INVERSE, len(data) + 1)[self.starts]
         self.hashes = mix(raw)
+        self.sums = sums
         self.offsets = np.searchsorted(self.starts, bounds)
 
 
@@ -113,3 +114,11 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(size):
         value = value * np.uint64(_BASE) + np.where(starts + k < last, padded[starts + k], np.uint64(k + 1))
     return mix(value), out_offsets
+
+
+def prefix_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(words, hashes): the words of at least ``size`` bytes, and hashes of their first ``size`` bytes."""
+    which = np.flatnonzero(words.ends - words.starts >= size)
+    starts = words.starts[which]
+    raw = (words.sums[starts + size] - words.sums[starts]) * _power_table(_INVERSE, len(words.data) + 1)[starts]
+    return which, mix(raw ^ np.uint64(size))
