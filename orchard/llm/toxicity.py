@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.words import Words, prefix_hashes, text_blocks
+from orchard.session import cut_lineage
 
 #: Labelled texts that the classifier is fitted on, taken by hash order.
 MAX_LABELLED = 20_000
@@ -155,16 +156,17 @@ def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", score: str = "score") -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", score: str = "score") -> DataFrame:
     """``docs`` with the column ``score``: the probability, 0 to 1, that the text is toxic.
 
-    ``labelled`` (text, toxic 0 or 1) is what the classifier learns from; rows with a null label are left
-    out, and without labels every score is 0.5. Null texts are empty.
+    ``labels`` (key, toxic 0 or 1) names the documents that the classifier learns from; rows with a null
+    are left out, and without labels every score is 0.5. Null texts are empty.
     """
     context = docs.sparkSession.sparkContext
     log_p = context.broadcast(_trigram_model(docs.select(text)).tolist())
-    sample = labelled.select(F.col("text"), F.col("toxic").cast("int").alias("toxic")).dropna(subset=["toxic"]).orderBy(F.xxhash64("text"), "toxic").limit(MAX_LABELLED)
-    sample = sample.repartition(max(2, min(64, context.defaultParallelism * 4)), F.xxhash64("text"))
+    chosen_labels = labels.select(F.col(key), F.col("toxic").cast("int").alias("toxic")).dropna().distinct().orderBy(F.xxhash64(key), "toxic").limit(MAX_LABELLED)
+    # MAX_LABELLED rows of two numbers
+    sample = cut_lineage(docs.select(key, text).join(F.broadcast(chosen_labels), key).select(F.col(text).alias("text"), "toxic"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, str] = {}
@@ -229,5 +231,5 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    scored = score_toxicity(docs, docs.where(~held_out).join(labels, "doc_id").select("text", "toxic"))
+    scored = score_toxicity(docs, labels.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
