@@ -12,7 +12,9 @@ of a list would take the square of its length, so relations between sets are use
   Jaccard distance is a metric, so sets whose distances to the pivot differ by more than the allowed
   distance cannot be linked.
 
-No link between different components is lost, and nothing is capped.
+Candidate pairs are first held against parity bitmaps of fixed size: two sets differ in at least as
+many shingles as their bitmaps in bits, so most chance meetings end there. Only the rest are compared
+shingle by shingle. No link between different components is lost, and nothing is capped.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ from orchard.session import cut_lineage
 _RECURS = 4
 #: Shingles with a rank of their own, 2 MB in every task. The order only decides speed, never results.
 _RANKED = 1 << 18
+#: Bits of a set's parity bitmap.
+_PARITY = 1024
+#: Bits of the bitmap that picks the texts to read again, 8 MB in every task.
+_PICKED = 1 << 26
 
 
 def _ordered_sets(words: Words, size: int, ranked: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +73,33 @@ def _common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
     return top["shingle"].to_numpy(np.int64).view(np.uint64)[order], ranks[order]
 
 
+def _set_ids(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 64-bit identity of each set, from the sum of its elements' hashes."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(elements))))
+    return mix((sums[offsets[1:]] - sums[offsets[:-1]]) ^ np.diff(offsets).astype(np.uint64)).view(np.int64)
+
+
+def _parities(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bitmap of each set as longs: a bit is on if an odd number of elements fall on it."""
+    bit = (mix(elements ^ np.uint64(1)) % np.uint64(_PARITY)).astype(np.int64)
+    out = np.empty((len(offsets) - 1, _PARITY // 64), np.int64)
+    for a in range(0, len(out), 1000):
+        bounds = offsets[a : a + 1001]
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        odd = np.bincount(owner * _PARITY + bit[bounds[0] : bounds[-1]], minlength=(len(bounds) - 1) * _PARITY) & 1
+        out[a : a + 1000] = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, _PARITY // 64)
+    return out
+
+
+def _picked(keys: DataFrame) -> np.ndarray:
+    """Bitmap of the low bits of all keys; a key that is not among them passes it by chance at most."""
+    low = F.col("text_key").bitwiseAND(F.lit(_PICKED - 1))
+    rows = keys.select(low.alias("k")).groupBy(F.shiftright("k", 6).alias("i")).agg(F.bit_or(F.expr("shiftleft(1L, cast(k & 63 as int))")).alias("bits")).toPandas()
+    bits = np.zeros(_PICKED // 64, np.int64)
+    bits[rows["i"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return bits
+
+
 def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(text_key, set_id, n_shingles, class_id) for every row of ``texts`` (text_key, text).
 
@@ -81,17 +114,18 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
         for batch in batches:
             for first, end, words in text_blocks(batch.column(1)):
                 elements, offsets = _ordered_sets(words, size, *order.value)
-                n = np.diff(offsets)
-                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(elements))))
-                set_id = mix((sums[offsets[1:]] - sums[offsets[:-1]]) ^ n.astype(np.uint64)).view(np.int64)
+                n, parity = np.diff(offsets), _parities(elements, offsets)
                 kept = np.where(n > 0, n - (n * percent + 99) // 100 + 1, 0)
                 starts = np.concatenate(([0], np.cumsum(kept)))
                 prefix = elements[np.arange(starts[-1]) + np.repeat(offsets[:-1] - starts[:-1], kept)].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), pa.array(set_id), pa.array(n), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(prefix))],
-                    names=["text_key", "set_id", "n_shingles", "prefix"])
+                    [batch.column(0).slice(first, end - first), pa.array(_set_ids(elements, offsets)), pa.array(n),
+                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(prefix)),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * parity.shape[1], pa.int32()), pa.array(parity.ravel()))],
+                    names=["text_key", "set_id", "n_shingles", "prefix", "parity"])
 
-    signed = cut_lineage(texts.select("text_key", "text").mapInArrow(sign, "text_key bigint, set_id bigint, n_shingles bigint, prefix array<bigint>"))
+    signed = cut_lineage(texts.select("text_key", "text").mapInArrow(sign, "text_key bigint, set_id bigint, n_shingles bigint, prefix array<bigint>, parity array<bigint>"))
+    bitmaps = signed.groupBy("set_id").agg(F.min("n_shingles").alias("n_shingles"), F.min("parity").alias("parity"))
     entries = signed.select("set_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "element"))
     lists = entries.groupBy("element").agg(F.min(F.struct("at", "n", "set_id")).alias("p"), F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo != hi")
     entries = cut_lineage(entries.join(lists.select("element", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.at").alias("pivot_at")), "element").distinct())
@@ -101,21 +135,24 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
         return F.expr(f"(100 + {percent}) * least({n1} - {at1}, {n2} - {at2}) >= {percent} * ({n1} + {n2})")
 
     def measured(pairs: DataFrame) -> DataFrame:
-        """``pairs`` (a, b) with their distance, from the whole sets of the texts that occur in them."""
-        pairs = cut_lineage(pairs)
+        """``pairs`` (a, b) that can be linked, with their distance from the whole sets."""
+        side = lambda name: bitmaps.select(F.col("set_id").alias(name), F.struct("n_shingles", "parity").alias(f"{name}_set"))
+        differ = F.expr("aggregate(zip_with(a_set.parity, b_set.parity, (p, q) -> bit_count(p ^ q)), 0, (total, n) -> total + n)")
+        possible = (100 + percent) * differ <= (100 - percent) * (F.col("a_set.n_shingles") + F.col("b_set.n_shingles"))
+        pairs = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").where(possible).select("a", "b"))
         used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        keys = signed.join(used, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key")).select("text_key")
+        keys = signed.select("set_id", "text_key").join(used, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
+        wanted = context.broadcast(_picked(keys))
 
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for _, _, words in text_blocks(batch.column(0)):
+                low = batch.column(0).to_numpy() & (_PICKED - 1)
+                here = np.flatnonzero((wanted.value[low >> 6] >> (low & 63)) & 1)
+                for _, _, words in text_blocks(batch.column(1).take(pa.array(here))):
                     elements, offsets = _ordered_sets(words, size, *order.value)
-                    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(elements))))
-                    set_id = mix((sums[offsets[1:]] - sums[offsets[:-1]]) ^ np.diff(offsets).astype(np.uint64)).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(set_id), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(elements.view(np.int64)))], names=["set_id", "elements"])
+                    yield pa.RecordBatch.from_arrays([pa.array(_set_ids(elements, offsets)), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(elements.view(np.int64)))], names=["set_id", "elements"])
 
-        needed = texts.join(keys, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text")).select("text")
-        sets = cut_lineage(needed.mapInArrow(expand, "set_id bigint, elements array<bigint>").dropDuplicates(["set_id"]))
+        sets = cut_lineage(texts.select("text_key", "text").mapInArrow(expand, "set_id bigint, elements array<bigint>").dropDuplicates(["set_id"]).join(used, "set_id", "left_semi"))
         joined = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("elements").alias("x")), "a")
                   .join(sets.select(F.col("set_id").alias("b"), F.col("elements").alias("y")), "b"))
         shared = joined.select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("both"), (F.size("x") + F.size("y")).cast("long").alias("all"))
@@ -135,7 +172,7 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
             .select(F.expr("least(x.set_id, y.set_id)").alias("a"), F.expr("greatest(x.set_id, y.set_id)").alias("b")).distinct())
     links = near.where("linked").select("a", "b").unionByName(measured(rest).where("linked").select("a", "b"))
     roots = connected_components(links).select(F.col("node").alias("set_id"), "root")
-    return signed.drop("prefix").join(roots, "set_id", "left").select(
+    return signed.drop("prefix", "parity").join(roots, "set_id", "left").select(
         "text_key", "set_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("class_id"))
 
 
