@@ -12,6 +12,7 @@ is a logistic regression on how often each telling beginning occurs.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -137,22 +138,40 @@ def _features(words: Words, log_p: list, known: dict[bytes, str]) -> tuple[np.nd
     return np.concatenate(texts), np.concatenate(features)
 
 
-def _inputs(text: np.ndarray, column: np.ndarray, n_words: np.ndarray, n_features: int) -> np.ndarray:
+def _inputs(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """Classifier inputs of each text: log counts of the features, and their rates in a hundred words."""
-    counts = np.bincount(text * n_features + column, minlength=len(n_words) * n_features).reshape(-1, n_features).astype(np.float32)
+    counts = counts.astype(np.float32)
     return np.hstack((np.log1p(counts), np.log1p(100 * counts / np.maximum(n_words, 20)[:, None])))
 
 
-def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights and bias of an L2-regularised logistic regression, by gradient steps with momentum estimates (Adam)."""
-    w = np.zeros(x.shape[1] + 1, np.float32)
+def _counts(words: Words, chosen: np.ndarray, log_p: list, known: dict[bytes, str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first text, end text, counts of the chosen features, numbers of words), a thousand texts at a time."""
+    t, f = _features(words, log_p, known)
+    at = np.minimum(np.searchsorted(chosen, f), len(chosen) - 1)
+    hit = np.flatnonzero(chosen[at] == f)
+    hit = hit[np.argsort(t[hit], kind="stable")]
+    t, at, n_words = t[hit], at[hit], np.diff(words.offsets)
+    for a in range(0, len(n_words), 1000):
+        b = min(a + 1000, len(n_words))
+        lo, hi = np.searchsorted(t, (a, b))
+        counts = np.bincount((t[lo:hi] - a) * len(chosen) + at[lo:hi], minlength=(b - a) * len(chosen)).reshape(b - a, -1)
+        yield a, b, np.minimum(counts, 65535).astype(np.uint16), n_words[a:b]
+
+
+def _fit(counts: np.ndarray, n_words: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights and bias of an L2-regularised logistic regression, by Adam steps over a thousand texts each."""
+    w = np.zeros(2 * counts.shape[1] + 1, np.float32)
     w[-1] = np.log((y.mean() + 1e-3) / (1 - y.mean() + 1e-3))
-    m, v = np.zeros_like(w), np.zeros_like(w)
-    for t in range(1, 301):
-        error = 1 / (1 + np.exp(-(x @ w[:-1] + w[-1]))) - y
-        g = np.append(x.T @ error / len(y) + 1e-4 * w[:-1], error.mean()).astype(np.float32)
+    m, v, rng, order = np.zeros_like(w), np.zeros_like(w), np.random.default_rng(3), np.zeros(0, int)
+    for t in range(1, 401):
+        if not len(order):
+            order = rng.permutation(len(y))
+        batch, order = order[:1000], order[1000:]
+        x = _inputs(counts[batch], n_words[batch])
+        error = 1 / (1 + np.exp(-(x @ w[:-1] + w[-1]))) - y[batch]
+        g = np.append(x.T @ error / len(batch) + 1e-4 * w[:-1], error.mean()).astype(np.float32)
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
-        w -= 0.1 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-7)
+        w -= 0.1 * 0.99 ** (t / 4) * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-7)
     return w
 
 
@@ -194,13 +213,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known: dict[bytes, str] = {}
             for batch in batches:
-                for first, end, words in text_blocks(batch.column(0)):
-                    x = _text_inputs(words, chosen, log_p.value, known).astype(np.float16)
-                    yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x], pa.binary()), batch.column(1).slice(first, end - first)], names=["x", "toxic"])
+                for first, _, words in text_blocks(batch.column(0)):
+                    for a, b, counts, n_words in _counts(words, chosen, log_p.value, known):
+                        packed = pa.array([zlib.compress(row.tobytes(), 1) for row in counts], pa.binary())  # mostly zeros
+                        yield pa.RecordBatch.from_arrays([packed, pa.array(n_words), batch.column(1).slice(first + a, b - a)], names=["counts", "n_words", "toxic"])
 
         if len(chosen):
-            rows = sample.mapInArrow(count, "x binary, toxic int").collect()
-            weights = _fit(np.frombuffer(b"".join(r.x for r in rows), np.float16).reshape(len(rows), -1).astype(np.float32), np.array([r.toxic for r in rows], np.float32))
+            rows = sample.mapInArrow(count, "counts binary, n_words bigint, toxic int").collect()
+            counts = np.empty((len(rows), len(chosen)), np.uint16)
+            for i, r in enumerate(rows):
+                counts[i] = np.frombuffer(zlib.decompress(r.counts), np.uint16)
+            weights = _fit(counts, np.array([r.n_words for r in rows]), np.array([r.toxic for r in rows], np.float32))
     elif n:
         weights[-1] = 10.0 if yes else -10.0
     model = context.broadcast((chosen, weights))
@@ -210,22 +233,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
         known: dict[bytes, str] = {}
         for batch in batches:
             out = np.full(batch.num_rows, 1 / (1 + np.exp(-float(weights[-1]))))
-            for first, end, words in text_blocks(batch.column(batch.schema.get_field_index(text))):
-                if len(chosen):
-                    out[first:end] = 1 / (1 + np.exp(-(_text_inputs(words, chosen, log_p.value, known) @ weights[:-1] + weights[-1]).astype(float)))
+            for first, _, words in text_blocks(batch.column(batch.schema.get_field_index(text))):
+                for a, b, counts, n_words in _counts(words, chosen, log_p.value, known) if len(chosen) else ():
+                    out[first + a : first + b] = 1 / (1 + np.exp(-(_inputs(counts, n_words) @ weights[:-1] + weights[-1]).astype(float)))
             known.clear()
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out)], names=[*batch.schema.names, score])
 
     return docs.mapInArrow(judge, docs.withColumn(score, F.lit(0.0)).schema)
 
 
-def _text_inputs(words: Words, chosen: np.ndarray, log_p: list, known: dict[bytes, str]) -> np.ndarray:
-    t, f = _features(words, log_p, known)
-    at = np.minimum(np.searchsorted(chosen, f), len(chosen) - 1)
-    hit = chosen[at] == f
-    return _inputs(t[hit], at[hit], np.diff(words.offsets), len(chosen))
-
-
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, learnt without the documents held out for testing."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
