@@ -127,8 +127,25 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
     signed = cut_lineage(texts.select("text_key", "text").mapInArrow(sign, "text_key bigint, set_id bigint, n_shingles bigint, prefix array<bigint>, parity array<bigint>"))
     bitmaps = signed.groupBy("set_id").agg(F.min("n_shingles").alias("n_shingles"), F.min("parity").alias("parity"))
     entries = signed.select("set_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "element"))
-    lists = entries.groupBy("element").agg(F.min(F.struct("at", "n", "set_id")).alias("p"), F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo != hi")
-    entries = cut_lineage(entries.join(lists.select("element", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.at").alias("pivot_at")), "element").distinct())
+    lists = cut_lineage(entries.groupBy("element").agg(F.min(F.struct("at", "n", "set_id")).alias("p"), F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
+                        .where("lo != hi").select("element", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.at").alias("pivot_at")))
+    shared = context.broadcast(_picked(lists.select(F.col("element").alias("text_key"))))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Entries of lists with more than one set; the few that pass the bitmap by chance find no list."""
+        for batch in batches:
+            prefix = batch.column(2)
+            element = prefix.flatten().to_numpy()
+            sizes = np.diff(prefix.offsets.to_numpy())
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            at = np.arange(len(element)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            low = element & (_PICKED - 1)
+            here = np.flatnonzero((shared.value[low >> 6] >> (low & 63)) & 1)
+            own = pa.array(owner[here])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(own), batch.column(1).take(own), pa.array(at[here]), pa.array(element[here])], names=["set_id", "n", "at", "element"])
+
+    entries = signed.select("set_id", "n_shingles", "prefix").mapInArrow(meet, "set_id bigint, n bigint, at bigint, element bigint")
+    entries = cut_lineage(entries.join(lists, "element").distinct())
 
     def can_reach(n1: str, at1: str, n2: str, at2: str) -> Column:
         """Whether the sizes, and the places of their first common shingle, allow the threshold."""
@@ -152,7 +169,7 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
                     elements, offsets = _ordered_sets(words, size, *order.value)
                     yield pa.RecordBatch.from_arrays([pa.array(_set_ids(elements, offsets)), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(elements.view(np.int64)))], names=["set_id", "elements"])
 
-        sets = cut_lineage(texts.select("text_key", "text").mapInArrow(expand, "set_id bigint, elements array<bigint>").dropDuplicates(["set_id"]).join(used, "set_id", "left_semi"))
+        sets = texts.select("text_key", "text").mapInArrow(expand, "set_id bigint, elements array<bigint>").dropDuplicates(["set_id"])
         joined = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("elements").alias("x")), "a")
                   .join(sets.select(F.col("set_id").alias("b"), F.col("elements").alias("y")), "b"))
         shared = joined.select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("both"), (F.size("x") + F.size("y")).cast("long").alias("all"))
