@@ -67,10 +67,10 @@ def _common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
                 yield pa.RecordBatch.from_arrays([pa.array(h[often].view(np.int64)), pa.array(n[often])], names=["shingle", "n"])
 
     counted = texts.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "shingle").limit(_RANKED).toPandas()
-    order = np.argsort(top["shingle"].to_numpy(np.int64).view(np.uint64))
-    ranks = np.minimum(1 + np.log2(np.maximum(top["n"].to_numpy(np.float64), 1)) * 2, 63).astype(np.uint64)
-    return top["shingle"].to_numpy(np.int64).view(np.uint64)[order], ranks[order]
+    top = counted.orderBy(F.desc("n"), "shingle").limit(_RANKED).toArrow()
+    order = np.argsort(top["shingle"].to_numpy().view(np.uint64))
+    ranks = np.minimum(1 + np.log2(np.maximum(top["n"].to_numpy().astype(float), 1)) * 2, 63).astype(np.uint64)
+    return top["shingle"].to_numpy().view(np.uint64)[order], ranks[order]
 
 
 def _set_ids(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -94,9 +94,9 @@ def _parities(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _picked(keys: DataFrame) -> np.ndarray:
     """Bitmap of the low bits of all keys; a key that is not among them passes it by chance at most."""
     low = F.col("text_key").bitwiseAND(F.lit(_PICKED - 1))
-    rows = keys.select(low.alias("k")).groupBy(F.shiftright("k", 6).alias("i")).agg(F.bit_or(F.expr("shiftleft(1L, cast(k & 63 as int))")).alias("bits")).toPandas()
+    rows = keys.select(low.alias("k")).groupBy(F.shiftright("k", 6).alias("i")).agg(F.bit_or(F.expr("shiftleft(1L, cast(k & 63 as int))")).alias("bits")).toArrow()
     bits = np.zeros(_PICKED // 64, np.int64)
-    bits[rows["i"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    bits[rows["i"].to_numpy()] = rows["bits"].to_numpy()
     return bits
 
 
