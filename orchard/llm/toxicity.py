@@ -32,8 +32,8 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "<": "c", "*": "aeiou", "#": "h",
 }
-#: log10 cost of reading a symbol as a letter, of dropping a symbol, and of dropping a repeated letter.
-READ, DROP, REPEAT = -0.2, -1.5, -0.6
+#: log10 cost of reading a symbol as a letter, of dropping a symbol, and of dropping a letter within a run of three or more.
+READ, DROP, REPEAT = -0.2, -2.5, -0.2
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -63,21 +63,21 @@ def _trigram_model(texts: DataFrame) -> np.ndarray:
 def restore(word: str, log_p: list) -> str:
     """The most likely letters behind ``word``; characters that can stand for no letter only separate."""
     paths = {(0, 0): (0.0, "")}
-    previous = ""
-    for char in word:
+    for i, char in enumerate(word):
         lower = char.lower()
         if lower.isalpha():
-            options = [(lower, 0.0)] + ([("", REPEAT)] if lower == previous else [])
+            stretched = word[i - 1 : i].lower() == lower and lower in (word[i - 2 : i - 1].lower(), word[i + 1 : i + 2].lower())
+            options = [(lower, 0.0)] + ([("", REPEAT)] if stretched else [])
         else:
             options = [(c, READ) for c in LOOKALIKES.get(char, "")] + [("", DROP)]
-        previous, after = lower, {}
+        after = {}
         for (a, b), (score, text) in paths.items():
             for letter, cost in options:
                 if letter:
                     code = ord(letter) - 96 if "a" <= letter <= "z" else 27
                     state, value = (b, code), score + cost + log_p[a][b][code]
                 else:
-                    state, value = (a, b), score + cost - 1.0  # about what a letter costs, so that longer readings can win
+                    state, value = (a, b), score + cost
                 if state not in after or after[state][0] < value:
                     after[state] = (value, text + letter)
         paths = after
