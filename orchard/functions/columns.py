@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VOTE_PAIR = r"^\[\s*(\d+)\s*,\s*(\d+)\s*\]$"
+VOTE_PAIR = r"^\[(\d+)\s*,\s*(\d+)\]$"
 
 
 def _c(col: Column | str) -> Column:

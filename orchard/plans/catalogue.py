@@ -409,7 +409,7 @@ def validate_reviews(reviews: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.col("asin").isNull(), F.lit("asin"))
-        .when(F.col("helpful_votes").isNull() | (F.col("helpful_votes") > F.col("total_votes")), F.lit("helpful"))
+        .when(F.col("helpful_votes").isNull() | F.col("total_votes").isNull() | (F.col("helpful_votes") > F.col("total_votes")), F.lit("helpful"))
         .when(F.col("review_date").isNull(), F.lit("reviewTime"))
         .when(F.col("overall").isNotNull() & (F.isnan("overall") | (F.col("overall") < 1) | (F.col("overall") > 5)),
               F.lit("overall"))
