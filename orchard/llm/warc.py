@@ -10,6 +10,7 @@ reaches will do, and a lost executor's files are written again.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -77,11 +78,13 @@ def write_captures(captures: DataFrame, path: str, key: str, url: str, payload:
     metadata = _record(F.lit("metadata"), _urn("metadata", F.col(key)), [*about, ("WARC-Concurrent-To", own)],
                        F.lit("application/warc-fields"), F.concat(F.lit("capture-key: "), F.col(key).cast("string"), F.lit(_CRLF)))
     records = rows.select(F.explode(F.array(request, response, metadata)).alias("value"))
-    records.write.mode("overwrite").option("lineSep", _CRLF * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.write.mode("overwrite").option("lineSep", _CRLF * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
 
 
 def _parse(data: bytes) -> Iterator[dict]:
     """Records of one archive file; ``Content-Length`` bounds each block, so payloads may hold anything."""
+    if data[:2] == b"\x1f\x8b":
+        data = gzip.decompress(data)
     at = 0
     while (at := data.find(b"WARC/", at)) >= 0:
         split = data.index(b"\r\n\r\n", at)
@@ -120,7 +123,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{txt,warc,gz}").load(path).select("content")
     return files.mapInArrow(parse, _DDL)
 
 
