@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.components import connected_components
+from orchard.llm.tables import saved
 from orchard.llm.words import Words, mix, shingles, text_blocks
-from orchard.session import cut_lineage
 
 #: Shingles repeated this often within 2 MB of text are counted; all others share the lowest rank.
 _RECURS = 4
@@ -124,12 +124,12 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
                      pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * parity.shape[1], pa.int32()), pa.array(parity.ravel()))],
                     names=["text_key", "set_id", "n_shingles", "prefix", "parity"])
 
-    signed = cut_lineage(texts.select("text_key", "text").mapInArrow(sign, "text_key bigint, set_id bigint, n_shingles bigint, prefix array<bigint>, parity array<bigint>"))
+    signed = saved(texts.select("text_key", "text").mapInArrow(sign, "text_key bigint, set_id bigint, n_shingles bigint, prefix array<bigint>, parity array<bigint>"))
     bitmaps = signed.groupBy("set_id").agg(F.min("n_shingles").alias("n_shingles"), F.min("parity").alias("parity"))
-    entries = signed.select("set_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "element"))
-    lists = cut_lineage(entries.groupBy("element").agg(F.min(F.struct("at", "n", "set_id")).alias("p"), F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
-                        .where("lo != hi").select("element", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.at").alias("pivot_at")))
-    shared = context.broadcast(_picked(lists.select(F.col("element").alias("text_key"))))
+    met = (signed.select("set_id", F.explode("prefix").alias("element")).groupBy("element")
+           .agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo != hi").select("element"))
+    met = saved(met)
+    shared = context.broadcast(_picked(met.select(F.col("element").alias("text_key"))))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Entries of lists with more than one set; the few that pass the bitmap by chance find no list."""
@@ -145,7 +145,10 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch.column(0).take(own), batch.column(1).take(own), pa.array(at[here]), pa.array(element[here])], names=["set_id", "n", "at", "element"])
 
     entries = signed.select("set_id", "n_shingles", "prefix").mapInArrow(meet, "set_id bigint, n bigint, at bigint, element bigint")
-    entries = cut_lineage(entries.join(lists, "element").distinct())
+    # copies go before the entries meet by element, so that a long list can still be split between tasks
+    entries = saved(entries.distinct().join(met, "element"))
+    lists = entries.groupBy("element").agg(F.min(F.struct("at", "n", "set_id")).alias("p"))
+    entries = saved(entries.join(lists.select("element", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.at").alias("pivot_at")), "element"))
 
     def can_reach(n1: str, at1: str, n2: str, at2: str) -> Column:
         """Whether the sizes, and the places of their first common shingle, allow the threshold."""
@@ -156,7 +159,7 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
         side = lambda name: bitmaps.select(F.col("set_id").alias(name), F.struct("n_shingles", "parity").alias(f"{name}_set"))
         differ = F.expr("aggregate(zip_with(a_set.parity, b_set.parity, (p, q) -> bit_count(p ^ q)), 0, (total, n) -> total + n)")
         possible = (100 + percent) * differ <= (100 - percent) * (F.col("a_set.n_shingles") + F.col("b_set.n_shingles"))
-        pairs = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").where(possible).select("a", "b"))
+        pairs = saved(pairs.join(side("a"), "a").join(side("b"), "b").where(possible).select("a", "b"))
         used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         keys = signed.select("set_id", "text_key").join(used, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
         wanted = context.broadcast(_picked(keys))
@@ -173,7 +176,7 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
         joined = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("elements").alias("x")), "a")
                   .join(sets.select(F.col("set_id").alias("b"), F.col("elements").alias("y")), "b"))
         shared = joined.select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("both"), (F.size("x") + F.size("y")).cast("long").alias("all"))
-        return cut_lineage(shared.select("a", "b", F.expr(f"100 * both >= {percent} * (all - both)").alias("linked"), (1 - F.col("both") / (F.col("all") - F.col("both"))).alias("distance")))
+        return saved(shared.select("a", "b", F.expr(f"100 * both >= {percent} * (all - both)").alias("linked"), (1 - F.col("both") / (F.col("all") - F.col("both"))).alias("distance")))
 
     stars = entries.where("set_id != pivot").where(can_reach("n", "at", "pivot_n", "pivot_at")).select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct()
     near = measured(stars)
@@ -196,7 +199,7 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
 def group_similar_texts(docs: DataFrame, size: int, percent: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id) for each row: the smallest key among the texts that links reach; its own key for texts without words."""
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key"), F.col(text).alias("text"))
-    classes = cut_lineage(similar_text_classes(rows, size, percent).distinct())
+    classes = saved(similar_text_classes(rows, size, percent).distinct())
     keyed = rows.select("key", "text_key").join(classes, "text_key")
     first = keyed.where("class_id is not null").groupBy("class_id").agg(F.min("key").alias("component_id"))
     return keyed.join(first, "class_id", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
@@ -214,7 +217,7 @@ def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, ke
     """
     text_key = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     rows = docs.select(F.col(key).alias("key"), text_key.alias("text_key"), F.col(text).alias("text"))
-    classes = cut_lineage(similar_text_classes(rows, size, percent).select("text_key", "class_id").distinct())
+    classes = saved(similar_text_classes(rows, size, percent).select("text_key", "class_id").distinct())
     keyed = rows.select("key", "text_key").join(classes, "text_key")
     first = keyed.where("class_id is not null").groupBy("class_id").agg(F.min(F.struct(F.col("key").isNull(), "key", "text_key")).alias("k")).select("k.key", "k.text_key")
     stay = first.unionByName(keyed.where("class_id is null").select("key", "text_key")).distinct().alias("s")
