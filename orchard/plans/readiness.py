@@ -126,6 +126,21 @@ def readiness_year_codes(spark: SparkSession, root: str) -> DataFrame:
     return years.unionByName(levels)
 
 
+def readiness_level_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all students at, and at or below, each development level per year and domain, with their mean level."""
+    levels = cleaned_panel(spark, root).where(
+        (F.col("StudentGroup") == ALL_STUDENTS) & F.col("Measure").endswith("DevelopmentLevel") & F.col("MeasureValue").isNotNull())
+    rank = ordinal_lookup("MeasureValue", LEVEL_RANKS, OTHER_LEVEL_RANK).cast("int")
+    counts = levels.groupBy("schoolyear", "Domain", rank.alias("level_rank")).agg(F.coalesce(F.sum("Numerator"), F.lit(0)).alias("children"))
+    year_domain = Window.partitionBy("schoolyear", "Domain")
+    total = F.sum("children").over(year_domain)
+    return counts.select(
+        "schoolyear", "Domain", "level_rank", "children", F.try_divide("children", total).alias("share"),
+        F.try_divide(F.sum("children").over(year_domain.orderBy("level_rank")), total).alias("share_at_or_below"),
+        F.try_divide(F.sum(F.col("level_rank") * F.col("children")).over(year_domain), total).alias("mean_rank"),
+    )
+
+
 # ---------------------------------------------------------------- profiles
 
 
@@ -413,6 +428,22 @@ SELECT 'level', MeasureValue,
 FROM (SELECT DISTINCT MeasureValue FROM cp WHERE suffix(Measure, 'DevelopmentLevel') AND MeasureValue IS NOT NULL)
 """
 
+READINESS_LEVEL_SHARES_SQL = f"""
+WITH {_CP},
+ranked AS (
+  SELECT schoolyear, Domain, Numerator,
+         CASE WHEN MeasureValue IN ('0-2 year olds', 'orange') THEN 1 WHEN MeasureValue IN ('2-year olds', 'Yellow') THEN 2
+              WHEN MeasureValue IN ('3-year olds', 'Green') THEN 3 WHEN MeasureValue IN ('4-year olds', 'Blue') THEN 4 ELSE 5 END AS level_rank
+  FROM cp WHERE StudentGroup = 'All Students' AND suffix(Measure, 'DevelopmentLevel') AND MeasureValue IS NOT NULL
+),
+c AS (SELECT schoolyear, Domain, level_rank, coalesce(sum(Numerator), 0) AS children FROM ranked GROUP BY ALL)
+SELECT a.schoolyear, a.Domain, a.level_rank, CAST(a.children AS BIGINT) AS children, a.children / nullif(sum(b.children), 0) AS share,
+       sum(b.children) FILTER (b.level_rank <= a.level_rank) / nullif(sum(b.children), 0) AS share_at_or_below,
+       sum(b.level_rank * b.children) / nullif(sum(b.children), 0) AS mean_rank
+FROM c a JOIN c b ON a.schoolyear = b.schoolyear AND a.Domain = b.Domain
+GROUP BY a.schoolyear, a.Domain, a.level_rank, a.children
+"""
+
 READINESS_GROUP_MEANS_SQL = f"""
 WITH {_CP}
 """ + "\nUNION ALL ".join(

@@ -23,6 +23,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("reviewerID", _S), ("asin", _S), ("helpful", _S), ("overall", _D),
         ("reviewTime", _S), ("unixReviewTime", _L),
     ),
+    "review_arrivals": _schema(("line_id", _L), ("file_name", _S), ("asin", _S), ("unixReviewTime", _L)),
     "products": _schema(
         ("asin", _S), ("title", _S), ("price", _D),
         ("categories", T.ArrayType(T.ArrayType(_S))),

@@ -8,7 +8,7 @@ from orchard.operators import stats
 from tests.oracle import check
 
 SQL_CHECKED = [
-    "readiness_panel_ingest", "readiness_year_codes", "readiness_group_means", "readiness_describe",
+    "readiness_panel_ingest", "readiness_year_codes", "readiness_level_shares", "readiness_group_means", "readiness_describe",
     "readiness_distinct_values", "readiness_corr_matrix", "readiness_trend_series",
     "readiness_density_histogram", "readiness_kernel_density", "readiness_contingency_table",
 ]
