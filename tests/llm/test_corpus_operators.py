@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,13 @@ def test_garbled_text_is_rejected(spark):
     assert not found.pop(500) and sum(found.values()) >= 98 and found[501]
 
 
+def test_unseen_good_texts_are_kept_when_little_text_is_trusted(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, " ".join(f"v{k}" for k in draw.zipf(1.3, 150) % 5000), "en", "s") for i in range(260)]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert score_quality(docs, docs.where("doc_id < 60")).where("doc_id >= 60 and keep").count() >= 194
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     pairs = spark.createDataFrame([(i, " ".join(f"{a} then{a}" for a in text(i, 100).replace("w", "x").split()), "en", "s") for i in range(300)], DOCS)
     r = score_texts(pairs, F.col("doc_id") < 250).where("doc_id >= 250").agg(F.sum("score").alias("s"), F.sum("base_score").alias("b"), F.max("score").alias("m")).first()
