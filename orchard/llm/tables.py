@@ -5,9 +5,13 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orchard.session import checkpoint_dir
 
+#: Keys sent whole to every executor, at most about 100 MB there.
+MAX_SENT_KEYS = 4_000_000
+
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -26,3 +30,10 @@ def saved(df: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key``, a number, is in ``keys``. Up to ``MAX_SENT_KEYS`` keys travel to wide rows, beyond that both are shuffled."""
+    found = keys.select(key).dropna().distinct()
+    few = found.limit(MAX_SENT_KEYS + 1).count() <= MAX_SENT_KEYS
+    return rows.join(F.broadcast(found) if few else found, key, "left_semi")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orchard.llm import tables
 from orchard.llm.decontamination import mark_leaks
 from orchard.llm.fingerprints import add_fingerprints, combine, likeness
 from orchard.llm.line_dedup import remove_spread_lines
@@ -124,6 +125,13 @@ def test_garbled_text_is_rejected(spark):
     assert not found.pop(500) and sum(found.values()) >= 98 and found[501]
 
 
+def test_rows_are_chosen_by_few_and_by_many_keys(spark, monkeypatch):
+    rows, keys = spark.range(10).withColumnRenamed("id", "k"), spark.createDataFrame([(2,), (2,), (7,), (None,), (99,)], "k bigint")
+    for most in (10, 1):
+        monkeypatch.setattr(tables, "MAX_SENT_KEYS", most)
+        assert sorted(r.k for r in tables.rows_with_keys(rows, keys, "k").collect()) == [2, 7]
+
+
 def test_unseen_good_texts_are_kept_when_little_text_is_trusted(spark):
     draw = np.random.default_rng(5)
     rows = [(i, " ".join(f"v{k}" for k in draw.zipf(1.3, 150) % 5000), "en", "s") for i in range(260)]
