@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.session import written
 from orchard.sources.tables import read_table
 
 
@@ -79,6 +80,48 @@ def parent_child_integrity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def descendants(edges: DataFrame) -> DataFrame:
+    """(ancestor, name, generation): every name reachable from each parent, with the fewest edges between them.
+
+    Each pass takes one step from the pairs found last and keeps pairs not met before, so it ends on
+    cycles too. No name is its own descendant. ``edges`` holds distinct (p1, p2) rows.
+    """
+    fresh = edges.select(F.col("p1").alias("ancestor"), F.col("p2").alias("name"))
+    found = None
+    generation = 1
+    while True:
+        fresh = written(fresh.where("ancestor <> name").withColumn("generation", F.lit(generation)))
+        if found is not None and fresh.isEmpty():
+            return found
+        found = fresh if found is None else found.unionByName(fresh)
+        step = fresh.join(edges, fresh["name"] == edges["p1"]).select("ancestor", F.col("p2").alias("name")).distinct()
+        fresh = step.join(found, ["ancestor", "name"], "left_anti")
+        generation += 1
+
+
+def family_descendants(spark: SparkSession, root: str) -> DataFrame:
+    """Every registered person's number of descendants, how many of them live, and how far down they reach."""
+    people = _people(spark, root).groupBy("name").agg(F.coalesce(F.bool_or("living"), F.lit(False)).alias("living"))
+    below = descendants(_edges(spark, root).dropna())
+    counts = below.join(people, "name", "left").groupBy(F.col("ancestor").alias("name")).agg(
+        F.count("*").alias("descendants"), F.count_if("living").alias("living_descendants"), F.max("generation").alias("generations"))
+    return people.select("name").join(counts, "name", "left").fillna(0)
+
+
+FAMILY_DESCENDANTS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT p1, p2 FROM parent_child),
+walk(x, y, g) AS (
+  SELECT p1, p2, 1 FROM e WHERE p1 <> p2
+  UNION
+  SELECT x, p2, g + 1 FROM walk JOIN e ON y = p1 WHERE x <> p2 AND g < 100
+),
+d AS (SELECT x, y, min(g) AS g FROM walk GROUP BY x, y),
+p AS (SELECT name, coalesce(bool_or(living), false) AS living FROM people GROUP BY name)
+SELECT p.name, count(d.y) AS descendants, count(d.y) FILTER (WHERE q.living) AS living_descendants,
+       CAST(coalesce(max(d.g), 0) AS INTEGER) AS generations
+FROM p LEFT JOIN d ON d.x = p.name LEFT JOIN p q ON q.name = d.y GROUP BY p.name
+"""
+
 GRANDPARENT_MAX_FANOUT_SQL = """
 WITH e AS (SELECT DISTINCT p1, p2 FROM parent_child),
 living AS (SELECT DISTINCT name FROM people WHERE living),

@@ -98,6 +98,46 @@ def image_dense_classifier(spark: SparkSession, root: str, seed: int = 0, max_ep
                                        "accuracy double")
 
 
+def save_network(spark: SparkSession, layers: list[np.ndarray], path: str) -> None:
+    """Write a network's weights, one row per layer."""
+    rows = [(i, list(w.shape), w.astype("<f8").tobytes()) for i, w in enumerate(layers)]
+    spark.createDataFrame(rows, "layer int, shape array<int>, weights binary").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_network(spark: SparkSession, path: str) -> list[np.ndarray]:
+    """The weights that ``save_network`` wrote."""
+    return [np.frombuffer(r.weights, "<f8").reshape(r.shape) for r in spark.read.parquet(path).orderBy("layer").collect()]
+
+
+def apply_network(layers: list[np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Output of a network without biases for images x[n, row, column, channel].
+
+    Layers of four dimensions (kernel row, kernel column, input, output) are convolutions with relu and
+    2 x 2 maximum pooling; those of two are dense with relu, the last one with a sigmoid.
+    """
+    for w in layers:
+        if w.ndim == 4:
+            windows = np.lib.stride_tricks.sliding_window_view(x, w.shape[:2], axis=(1, 2))
+            x = np.maximum(np.tensordot(windows, w, axes=([4, 5, 3], [0, 1, 2])), 0)
+            n, rows, columns, channels = x.shape
+            x = x[:, : rows // 2 * 2, : columns // 2 * 2].reshape(n, rows // 2, 2, columns // 2, 2, channels).max((2, 4))
+        else:
+            x = x.reshape(len(x), -1) @ w
+            x = np.maximum(x, 0) if w is not layers[-1] else 1 / (1 + np.exp(-x))
+    return x[:, 0]
+
+
+def image_batch_scoring(spark: SparkSession, root: str, model: str, shape: tuple[int, int, int] = (64, 64, 3)) -> DataFrame:
+    """Probability and predicted label of every image of ``shape`` under the network saved at ``model``."""
+    layers = load_network(spark, model)
+    fitting = read_table(spark, root, "images").where(
+        (F.col("height") == shape[0]) & (F.col("width") == shape[1]) & (F.col("channels") == shape[2])
+        & (F.octet_length("pixels") == int(np.prod(shape))))
+    decoded = fitting.select("image_id", "split", "label", F.octet_length("pixels").alias("n_values"), bytes_to_unit_floats("pixels").alias("pixels"))
+    scored = score_images(decoded, lambda: lambda x: apply_network(layers, x.reshape(-1, *shape).astype(float)))
+    return scored.select("image_id", "split", "label", "probability", (F.col("probability") > 0.5).cast("int").alias("predicted"))
+
+
 def score_images(images: DataFrame, make_predict, batch_size: int = 64, out: str = "probability") -> DataFrame:
     """Batch inference with a supplied model over decoded images.
 
@@ -112,7 +152,7 @@ def score_images(images: DataFrame, make_predict, batch_size: int = 64, out: str
         predict = make_predict()
         return lambda x: np.asarray(predict(x), dtype=np.float64).reshape(len(x))
 
-    width = images.select(F.max("n_values")).first()[0]
+    width = images.select(F.max("n_values")).first()[0] or 1
     udf = predict_batch_udf(factory, return_type=T.DoubleType(), batch_size=batch_size,
                             input_tensor_shapes=[[width]])
     return images.withColumn(out, udf(F.col("pixels").cast("array<float>")))
