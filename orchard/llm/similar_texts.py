@@ -6,8 +6,8 @@ of a list would take the square of its length, so relations between sets are use
 
 * Index lists are skipped by position. An entry knows its shingle's place in its set, which bounds the
   overlap that is still possible from there on, and entries that cannot reach the threshold never meet.
-* Every list has one pivot, the set in which the shingle comes first, and all others are compared with
-  it. Sets linked to the pivot are in its component, so pairs among them need no further work. Only the
+* Every list has one pivot, and all others are compared with it. It is the set with the smallest id, so
+  the many lists of a group of near copies mostly share one and ask for the same few comparisons. Sets linked to the pivot are in its component, so pairs among them need no further work. Only the
   sets that are not linked meet the rest of the list, and their answers are derived from the pivot's:
   Jaccard distance is a metric, so sets whose distances to the pivot differ by more than the allowed
   distance cannot be linked.
@@ -147,7 +147,7 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
     entries = signed.select("set_id", "n_shingles", "prefix").mapInArrow(meet, "set_id bigint, n bigint, at bigint, element bigint")
     # copies go before the entries meet by element, so that a long list can still be split between tasks
     entries = saved(entries.distinct().join(met, "element"))
-    lists = entries.groupBy("element").agg(F.min(F.struct("at", "n", "set_id")).alias("p"))
+    lists = entries.groupBy("element").agg(F.min(F.struct("set_id", "n", "at")).alias("p"))
     entries = saved(entries.join(lists.select("element", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("pivot_n"), F.col("p.at").alias("pivot_at")), "element"))
 
     def can_reach(n1: str, at1: str, n2: str, at2: str) -> Column:
