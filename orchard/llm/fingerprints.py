@@ -8,7 +8,8 @@ by adding or subtracting its vector (``combine``).
 * The first 4 lanes (modulo 2^32) hold uniform hashes of whole paragraphs: equal multisets of
   paragraphs have equal lanes, and others agree with odds of 2^-128.
 * The other 60 lanes (modulo 2^16) hold +1 or -1 for every run of three words of the
-  paragraph. Their cosine estimates how much of two documents is the same (standard error 1/8).
+  paragraph. A run starts at every word, so an inserted word changes only the runs that hold it. The
+  cosine of the lanes estimates how much of two documents is the same (standard error 1/8).
 
 All of it is column expressions: no row meets another, so nothing is shuffled. Null and empty texts
 have the all-zero fingerprint.
@@ -25,8 +26,8 @@ _ONES = sum(1 << (15 * k) for k in range(4))
 _ROOM = (1 << 60) - 1
 
 _LINES = "filter(split(coalesce({text}, ''), '\\n'), l -> l != '')"
-#: A hash for each run of three words of a paragraph, counted from its start; the last run can be shorter.
-_RUNS = "flatten(transform({paragraphs}, p -> transform(regexp_extract_all(p, '(?:[^ ]+ *+){{1,3}}', 0), r -> xxhash64(rtrim(r)))))"
+#: A hash for the run of three words from each word of a paragraph on; the last two runs are shorter. Only the first word is consumed.
+_RUNS = "flatten(transform({paragraphs}, p -> transform(regexp_extract_all(p, '(?=((?:[^ ]++ *+){{1,3}}))[^ ]++', 1), r -> xxhash64(rtrim(r)))))"
 # A column named inside a lambda can be computed anew for every element, so long arrays only stand as arguments.
 _EXACT = ", ".join(f"""aggregate({{paragraphs}}, 0L, (total, p) -> (total + (shiftrightunsigned({h}, {s}) & 4294967295L)) & 4294967295L)"""
                    for h in ("xxhash64(p)", "xxhash64(p, 1)") for s in (0, 32))

@@ -75,6 +75,15 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert 0.5 < r.near < 1
 
 
+def test_one_inserted_word_leaves_a_long_line_alike(spark):
+    lines = [" ".join(np.random.default_rng(i).choice(WORDS, 300)) for i in range(9)]
+    rows = spark.createDataFrame([(a, f"new {a}", b) for a, b in zip(lines, lines[1:], strict=False)], "t string, longer string, other string")
+    for c in rows.columns:
+        rows = add_fingerprints(rows, c, f"fp_{c}")
+    found = rows.select(likeness(F.col("fp_t"), F.col("fp_longer")).alias("near"), likeness(F.col("fp_t"), F.col("fp_other")).alias("far")).collect()
+    assert min(r.near for r in found) > 0.9 and max(r.far for r in found) < 0.6
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     changes = spark.createDataFrame(
         [("spam", "Bad.example", "2023-01-10", True), ("spam", "bad.example", "2023-02-10", False), ("spam", "bad.example", "2023-02-10", False), ("ads", None, "2023-01-01", True)],
