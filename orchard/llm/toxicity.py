@@ -3,11 +3,12 @@
 Insults are disguised as in "1d10t", "m.o.r.o.n", "stuuupid" or "s c u m". Such spellings are the output of
 a noisy channel: every character of a suspicious word opens a few letters (or none) that it may stand
 for, and Viterbi decoding finds the path through this lattice that a character trigram model finds most
-likely. The trigram model is counted over all texts. Only words with a symbol between letters, a letter
-three times in a row, or letters set apart are decoded.
+likely. The trigram model is counted over all texts. Decoded are words of at least three letters or
+lookalikes that hold a lookalike, a symbol between letters or a letter three times in a row, and letters
+set apart, between which the path can also end a word.
 
-The classifier sees the beginnings (4 to 8 bytes) of all words of a text and of its restored words. It
-is a logistic regression on how often each telling beginning occurs.
+The classifier sees the beginnings (4 to 8 bytes) of all words of a text and of its restored words, and
+words of up to 3 letters whole. It is a logistic regression on how often each of the telling ones occurs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm.words import Words, prefix_hashes, text_blocks
+from orchard.llm.words import Words, prefix_hashes, span_hashes, text_blocks
 from orchard.session import cut_lineage
 
 #: Labelled texts that the classifier is fitted on, taken by hash order.
@@ -37,6 +38,11 @@ READ, DROP, REPEAT = -0.2, -2.5, -0.2
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_LOOKALIKE = np.zeros(256, bool)
+_LOOKALIKE[[ord(c) for c in LOOKALIKES]] = True
+#: Symbols that make a word even without a letter, as in "@$$".
+_SIGN = np.zeros(256, bool)
+_SIGN[[ord("@"), ord("$")]] = True
 #: Character codes: 0 between words, 1 to 26 letters, 27 all others.
 _CODE = np.where(_LETTER, 27, 0).astype(np.int64)
 _CODE[97:123] = _CODE[65:91] = np.arange(1, 27)
@@ -60,8 +66,11 @@ def _trigram_model(texts: DataFrame) -> np.ndarray:
     return np.log10(counts / counts.sum(2, keepdims=True))
 
 
-def restore(word: str, log_p: list) -> str:
-    """The most likely letters behind ``word``; characters that can stand for no letter only separate."""
+def restore(word: str, log_p: list, breaks: bool = False) -> str:
+    """The most likely letters behind ``word``; characters that can stand for no letter only separate.
+
+    With ``breaks``, a word can end after any letter, and the result can hold several words.
+    """
     paths = {(0, 0): (0.0, "")}
     for i, char in enumerate(word):
         lower = char.lower()
@@ -80,59 +89,76 @@ def restore(word: str, log_p: list) -> str:
                     state, value = (a, b), score + cost
                 if state not in after or after[state][0] < value:
                     after[state] = (value, text + letter)
+        if breaks and i < len(word) - 1:
+            for (a, b), (score, text) in list(after.items()):
+                state, value = (b, 0), score + log_p[a][b][0]
+                if b and (state not in after or after[state][0] < value):
+                    after[state] = (value, text + " ")
         paths = after
     return max(((score + log_p[a][b][0], text) for (a, b), (score, text) in paths.items()))[1]
 
 
-def _suspicious(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """(words to decode, first words of runs of at least three single letters)."""
+def _suspicious(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(words to decode, first words and ends of runs of at least three single letters or lookalikes)."""
     data, starts, ends = words.data, words.starts, words.ends
     letter = _LETTER[data]
-    total = np.concatenate(([0], np.cumsum(letter)))
-    letters = total[ends] - total[starts]
+
+    def number(of: np.ndarray) -> np.ndarray:
+        total = np.concatenate(([0], np.cumsum(of)))
+        return total[ends] - total[starts]
+
+    letters, lookalikes = number(letter), number(_LOOKALIKE[data])
     turns = np.concatenate(([0], np.cumsum(letter[1:] & ~letter[:-1]), [0]))
     again = np.zeros(len(data) + 1, np.int64)
     again[3:] = np.cumsum((data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & letter[2:])
     inner = turns[ends - 1] - turns[starts] > 0
     repeated = again[ends] - again[np.minimum(starts + 2, ends)] > 0
-    single = (ends - starts == 1) & (letters == 1)
+    odd = (letters + lookalikes >= 3) & (2 * letters + number(_SIGN[data]) >= 2) & (inner | repeated | (lookalikes > 0))
+    single = (ends - starts == 1) & (letters + lookalikes == 1)
     text_start = np.zeros(len(starts) + 1, bool)
     text_start[words.offsets] = True
-    begins = single & (np.concatenate(([True], ~single[:-1])) | text_start[:-1])
-    length = np.diff(np.append(np.flatnonzero(begins), len(starts)))
-    run = np.flatnonzero(begins)
-    ends_at = np.minimum.reduceat(np.where(single & (~text_start[:-1] | begins), len(starts), np.arange(len(starts))), run) if len(run) else run
-    return np.flatnonzero((letters >= 3) & (inner | repeated)), run[(np.minimum(ends_at - run, length) >= 3)]
+    first = np.flatnonzero(single & (np.concatenate(([True], ~single))[:-1] | text_start[:-1]))
+    end = np.flatnonzero(single & (np.concatenate((~single, [True]))[1:] | text_start[1:])) + 1
+    total = np.concatenate(([0], np.cumsum(letters)))
+    run = (end - first >= 3) & (total[end] - total[first] >= 2)  # others are rows of numbers
+    return np.flatnonzero(odd), first[run], end[run]
 
 
 def _restored(words: Words, log_p: list, known: dict[bytes, str]) -> list[str]:
     """For each text, its restored words joined by blanks."""
-    odd, apart = _suspicious(words)
+    odd, first, end = _suspicious(words)
     out: list[list[str]] = [[] for _ in range(len(words.offsets) - 1)]
-    for i, t in zip(odd.tolist(), (np.searchsorted(words.offsets, odd, "right") - 1).tolist(), strict=True):
-        raw = words.data[words.starts[i] : words.ends[i]].tobytes()
-        if raw not in known:
-            # separators split what is no single word; a word is at most this long, so a long token is decoded in pieces
-            text = raw.decode(errors="replace")
-            known[raw] = " ".join(restore(text[k : k + 40], log_p) for k in range(0, len(text), 40))
-        out[t].append(known[raw])
-    for i, t in zip(apart.tolist(), (np.searchsorted(words.offsets, apart, "right") - 1).tolist(), strict=True):
-        end = i
-        while end < words.offsets[t + 1] and words.ends[end] - words.starts[end] == 1:
-            end += 1
-        out[t].append(words.data[words.starts[i:end]].tobytes().decode(errors="replace").lower())
+    for breaks, begins, ends in ((False, odd, odd + 1), (True, first, end)):
+        owners = np.searchsorted(words.offsets, begins, "right") - 1
+        for i, j, t in zip(begins.tolist(), ends.tolist(), owners.tolist(), strict=True):
+            # the letters of a run are told from a word of the same letters by the blanks between them
+            raw = b" ".join(words.data[words.starts[k] : words.ends[k]].tobytes() for k in range(i, j))
+            if raw not in known:
+                # separators split what is no single word; a word is at most this long, so a long token is decoded in pieces
+                text = raw.decode(errors="replace").replace(" ", "")
+                known[raw] = " ".join(restore(text[k : k + 40], log_p, breaks) for k in range(0, len(text), 40))
+            out[t].append(known[raw])
     return [" ".join(x) for x in out]
 
 
+def _short_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(words, hashes): the words of 1 to 3 bytes between their first and last letter, without the symbols around them."""
+    at = np.arange(len(words.data))
+    letter = _LETTER[words.data]
+    first = np.minimum.accumulate(np.where(letter, at, len(at))[::-1])[::-1][words.starts]
+    end = np.maximum.accumulate(np.where(letter, at, -1))[words.ends - 1] + 1
+    which = np.flatnonzero((end > first) & (end - first < PREFIXES[0]))
+    return which, span_hashes(words, first[which], end[which])
+
+
 def _features(words: Words, log_p: list, known: dict[bytes, str]) -> tuple[np.ndarray, np.ndarray]:
-    """(text, feature) for every beginning of every word and restored word."""
+    """(text, feature) for every beginning of every word and restored word, and for every short one."""
     texts, features = [], []
     extra = pa.array(_restored(words, log_p, known), pa.string())
     sources = [(0, words)] + ([(first, w) for first, _, w in text_blocks(extra)] if any(map(len, extra.to_pylist())) else [])
     for first, w in sources:
         owner = np.repeat(np.arange(len(w.offsets) - 1), np.diff(w.offsets)) + first
-        for size in PREFIXES:
-            which, hashes = prefix_hashes(w, size)
+        for which, hashes in (_short_words(w), *(prefix_hashes(w, size) for size in PREFIXES)):
             texts.append(owner[which])
             features.append(hashes)
     return np.concatenate(texts), np.concatenate(features)

@@ -122,3 +122,8 @@ def prefix_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     starts = words.starts[which]
     raw = (words.sums[starts + size] - words.sums[starts]) * _power_table(_INVERSE, len(words.data) + 1)[starts]
     return which, mix(raw ^ np.uint64(size))
+
+
+def span_hashes(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each of ``starts`` to each of ``ends``; a whole word has the hash it has in ``words.hashes``."""
+    return mix((words.sums[ends] - words.sums[starts]) * _power_table(_INVERSE, len(words.data) + 1)[starts])

@@ -162,3 +162,17 @@ def test_disguised_insults_are_read_as_plain_ones(spark):
     found = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(rows, DOCS), labels).where("doc_id >= 1000").collect()}
     assert found[1001] > 0.5 > found[1000] and found[1010] < 0.5
     assert min(found[1002], found[1003], found[1004]) > 0.5
+
+
+def test_insults_of_symbols_single_letters_and_few_letters_are_read(spark):
+    # made up for this test: harmless sentences, some with an insult, and disguised spellings of the insults
+    plain = "the old garden lies behind a small house and many people walk along the river to see it in the early morning light".split()
+    insults = ["an idiot", "such trash", "a moron", "an oaf"]
+    spellings = ["", "1d10t", "7r45h", "m 0 r 0 n", "a m o r o n", "oaf", "(oaf)", "0af"]
+    body = lambda i: " ".join(np.random.default_rng(i).choice(plain, 30))
+    rows = [(i, body(i) + (f" {insults[i // 2 % 4]}" if i % 2 else ""), "en", "s") for i in range(400)]
+    rows += [(1000 + k, f"{body(1000)} {word}", "en", "s") for k, word in enumerate(spellings)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id bigint, toxic int")
+    found = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(rows, DOCS), labels).where("doc_id >= 1000").collect()}
+    scores = {word: found[1000 + k] for k, word in enumerate(spellings)}
+    assert scores.pop("") < 0.5 < min(scores.values()), scores
