@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from orchard.session import output_dir
 #: Bounds of one file; a document of more tokens has a file of its own.
 FILE_TOKENS, FILE_DOCUMENTS = 8_000_000, 500_000
 #: Texts encoded together, in bytes.
-BLOCK_BYTES = 16_000_000
-#: Words whose ids a task remembers.
+BLOCK_BYTES = 8_000_000
+#: A task that remembers the ids of this many words adds no more.
 KNOWN_WORDS = 1_000_000
 
 #: Mark, task, file within the task, documents, documents without a key, tokens, smallest key, bytes per id, bytes of ends, bytes of keys.
@@ -40,8 +41,8 @@ _MAGIC = b"TOK1"
 class WordEncoder:
     """Token ids of texts under a tokenizer that drops white space, each distinct word encoded once.
 
-    Such a tokenizer never lets a token reach across a space or line end, so a text's ids are those of its
-    words in turn.
+    Such a tokenizer never lets a token reach across a space or line end, nor from a letter to a full stop
+    or comma, so a text's ids are those of its words and marks in turn.
     """
 
     def __init__(self, definition: str):
@@ -49,23 +50,27 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, np.ndarray] = {}
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids, counts): the ids of all texts end to end, ``end_id`` behind each, and each text's number of ids."""
-        lists = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), " ")
+        spaced = pc.replace_substring_regex(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), r"([A-Za-z])([.,])", r"\1 \2")
+        lists = pc.split_pattern(spaced, " ")
         coded = lists.flatten().dictionary_encode()
-        words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        new = [w for w in words if w not in self._known]
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._known[word] = np.array(found.ids, np.uint32)
-        ids = [self._known[w] for w in words] + [np.array([end_id], np.uint32)]
-        sizes = np.array([len(x) for x in ids])
-        table, starts = np.concatenate(ids), np.cumsum(sizes) - sizes
+        known = pc.index_in(coded.dictionary, value_set=self._words)
+        new = coded.dictionary.filter(known.is_null())
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        ids, lengths = np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+        places, n_known = known.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64), len(self._words)
+        places[places < 0] = np.arange(n_known, n_known + len(new))
+        table, sizes = np.concatenate((self._ids, ids, np.array([end_id], np.uint32))), np.concatenate((self._sizes, lengths, [1]))
+        if n_known < KNOWN_WORDS:  # frequent words come early
+            self._words, self._ids, self._sizes = pa.concat_arrays([self._words, new]), table[:-1], sizes[:-1]
+        starts = np.cumsum(sizes) - sizes
+        which = places[coded.indices.to_numpy()]
         n = np.diff(lists.offsets.to_numpy())
-        with_ends = np.full(len(which) + len(n), len(words))
+        with_ends = np.full(len(which) + len(n), len(sizes) - 1)
         with_ends[np.arange(len(which)) + np.repeat(np.arange(len(n)), n)] = which
         each = sizes[with_ends]
         before = np.cumsum(each) - each
