@@ -32,6 +32,7 @@ FILE_TOKENS, FILE_DOCUMENTS = 8_000_000, 500_000
 BLOCK_BYTES = 8_000_000
 #: A task that remembers the ids of this many words adds no more.
 KNOWN_WORDS = 1_000_000
+WORDS_AT_ONCE = 10_000
 
 #: Mark, task, file within the task, documents, documents without a key, tokens, smallest key, bytes per id, bytes of ends, bytes of keys.
 _HEAD = struct.Struct(">4sIIQQQqBQQ")
@@ -60,7 +61,8 @@ class WordEncoder:
         coded = lists.flatten().dictionary_encode()
         known = pc.index_in(coded.dictionary, value_set=self._words)
         new = coded.dictionary.filter(known.is_null())
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        found = [e.ids for first in range(0, len(new), WORDS_AT_ONCE)  # an encoding holds far more than its ids
+                 for e in self._tokenizer.encode_batch_fast(new[first : first + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)]
         ids, lengths = np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
         places, n_known = known.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64), len(self._words)
         places[places < 0] = np.arange(n_known, n_known + len(new))
