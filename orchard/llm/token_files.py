@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,8 +30,8 @@ from orchard.session import output_dir
 #: Bounds of one file; a document of more tokens has a file of its own.
 FILE_TOKENS, FILE_DOCUMENTS = 8_000_000, 500_000
 #: Texts encoded together, in bytes.
-BLOCK_BYTES = 8_000_000
-#: A task that remembers the ids of this many words adds no more.
+BLOCK_BYTES = 4_000_000
+#: An encoder that remembers the ids of this many words adds no more.
 KNOWN_WORDS = 1_000_000
 WORDS_AT_ONCE = 10_000
 
@@ -80,6 +81,12 @@ class WordEncoder:
         return out, np.add.reduceat(each, np.cumsum(n + 1) - (n + 1)) if len(n) else n
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, with the words it knows."""
+    return WordEncoder(definition)
+
+
 def pack(task: int, number: int, keys: pa.Array, counts: np.ndarray, ids: np.ndarray, width: int) -> bytes:
     """One file's bytes; ``keys`` rise, nulls first."""
     known = keys.drop_null().to_numpy()
@@ -132,7 +139,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = _encoder(definition.value)
         width = 2 if max(encoder._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         task, number, held = TaskContext.get().partitionId(), 0, []
 
