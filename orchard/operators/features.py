@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.columns import keyed_hash_order, keyed_uniform, normal_quantile
 from orchard.operators.profile import prefix_sum, rank_within
+from orchard.operators.relational import salted_join
 
 MAX_LEVELS = 10_000
 
@@ -106,32 +107,24 @@ def quantile_normal_long(df: DataFrame, train: DataFrame, key: str, cols: Sequen
     """(key, attribute, value, z): z = normal quantile of the training mid-rank CDF at x.
 
     F(x) = (training values below x + half those equal to x) / training rows,
-    computed exactly: training value counts and all rows' values are sorted
-    together (training entries first among equals), and a distributed prefix
-    sum gives the count at or below each row's value.
+    computed exactly. Scores belong to values, not rows: distinct values are
+    ranked with their training counts and the scores joined back to the rows,
+    those of a very common value spread over several tasks.
     """
-    long = df.select(key, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("attribute"), F.col(c).cast("double").alias("value")) for c in cols
-    ])).alias("_s")).select(key, "_s.attribute", "_s.value")
-    tlong = train.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("attribute"), F.col(c).cast("double").alias("value")) for c in cols
-    ])).alias("_s")).select("_s.attribute", "_s.value").where(F.col("value").isNotNull())
-    tcounts = tlong.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("_w"))
-    sizes = tlong.groupBy("attribute").agg(F.count(F.lit(1)).alias("_n"))
-    merged = tcounts.select("attribute", "value", F.lit(0).alias("_kind"), "_w", F.lit(None).cast("long").alias(key)) \
-        .unionByName(long.where(F.col("value").isNotNull()).select(
-            "attribute", "value", F.lit(1).alias("_kind"), F.lit(0).cast("long").alias("_w"), key))
-    cum = prefix_sum(merged, ["attribute"], ["value", "_kind"], "_w")
-    rows = cum.where(F.col("_kind") == 1).join(
-        tcounts.withColumnRenamed("_w", "_eq"), ["attribute", "value"], "left"
-    ).join(F.broadcast(sizes), "attribute")
-    le = F.col("cum_before")
-    eq = F.coalesce(F.col("_eq"), F.lit(0))
-    frac = (le - eq * 0.5) / F.col("_n")
-    p = F.least(F.greatest(frac, F.lit(clip)), F.lit(1.0 - clip))
-    out = rows.select(key, "attribute", "value", normal_quantile(p).alias("z"))
-    nulls = long.where(F.col("value").isNull()).select(key, "attribute", "value", F.lit(None).cast("double").alias("z"))
-    return out.unionByName(nulls)
+    def values(rows: DataFrame, *keep: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).cast("double").alias("value")) for c in cols])
+        return rows.select(*keep, F.explode(pairs).alias("_s")).select(*keep, "_s.attribute", "_s.value")
+
+    long = values(df, key)
+    counts = values(train).withColumn("_w", F.lit(1)).unionByName(long.select("attribute", "value").withColumn("_w", F.lit(0)))
+    levels = counts.where(F.col("value").isNotNull()).groupBy("attribute", "value").agg(F.sum("_w").alias("_w"))
+    ranked = prefix_sum(levels, ["attribute"], "value", "_w")
+    sizes = ranked.groupBy("attribute").agg(F.sum("_w").alias("_n"))  # one row for each of ``cols``
+    p = F.least(F.greatest((F.col("cum_before") + F.col("_w") * 0.5) / F.col("_n"), F.lit(clip)), F.lit(1.0 - clip))
+    scores = ranked.join(F.broadcast(sizes), "attribute").select("attribute", "value", normal_quantile(p).alias("z"))
+    known = salted_join(long.where(F.col("value").isNotNull()), scores, ["attribute", "value"])
+    nulls = long.where(F.col("value").isNull()).withColumn("z", F.lit(None).cast("double"))
+    return known.select(key, "attribute", "value", "z").unionByName(nulls)
 
 
 def kfold_assign(df: DataFrame, key: str, k: int = 10, repeats: int = 1, seed: int = 0) -> DataFrame:

@@ -1,20 +1,21 @@
 """Profiling: summaries, null profiles, exact and approximate quantiles, correlation.
 
 Every summary is one aggregate over one scan. Exact quantiles never gather a
-column into one task: values are range-partitioned, each partition counts
-its rows, and a small table of per-partition offsets turns local positions
-into global ranks (``rank_within``).
+column into one task: equal values are counted first, the (value, count) pairs
+are range-partitioned, and a small table of offsets turns each partition's own
+running sums into ranks over all rows (``prefix_sum``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orchard.functions.columns import is_missing
+from orchard.operators.relational import salted_join
 from orchard.session import cut_lineage
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -36,34 +37,10 @@ def rank_within(df: DataFrame, group: Sequence[str], order: str | Sequence[str],
                 partitions: int | None = None) -> DataFrame:
     """Add ``pos``: the zero-based rank of each row by ``order`` (one or more columns) inside its ``group``.
 
-    Distributed: range partitioning by (group, order), a sort inside each
-    partition, and offsets from a per-partition count table (at most
-    partitions x groups rows). The partitioned rows are checkpointed once,
-    so this step is eager. Rows tied in ``order`` receive consecutive
-    ranks in an arbitrary order, which never changes an order statistic.
+    ``order`` should tell rows apart: rows equal in it meet in one partition and receive consecutive ranks
+    in an arbitrary order.
     """
-    group = list(group)
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    keys = [*group, *([order] if isinstance(order, str) else list(order))]
-    # Materialised once: the partition ids and local positions must be the
-    # same in both branches below, and a re-run of the range shuffle could
-    # sample different bounds.
-    ranged = cut_lineage(
-        df.repartitionByRange(n_parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {g: f"_g{i}" for i, g in enumerate(group)}
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
-        F.col("_pid").alias("_opid"), *[F.col(g).alias(renamed[g]) for g in group], "_off", "_first"
-    )
-    cond = [F.col("_pid") == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(renamed[g])) for g in group]
-    joined = ranged.join(F.broadcast(offsets), cond, "inner")
-    return joined.select(*df.columns, (F.col("_off") + F.col("_mid") - F.col("_first")).alias("pos"))
+    return prefix_sum(df.withColumn("_one", F.lit(1).cast("long")), group, order, "_one", partitions).withColumnRenamed("cum_before", "pos").drop("_one")
 
 
 def exact_quantiles(
@@ -72,36 +49,23 @@ def exact_quantiles(
     """Quantiles with linear interpolation at zero-based position q * (n - 1).
 
     ``long_df`` holds (group..., value); NULL values are skipped. Returns one
-    row per group and probability: (group..., p, quantile).
+    row per group and probability: (group..., p, quantile). Equal values are
+    counted where they lie; only (value, count) pairs are sorted, so a column
+    that is mostly one value costs no more than any other.
     """
-    group = list(group)
-    vals = long_df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("_v"))
-    ranked = rank_within(vals, group, "_v")
-    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    spark = long_df.sparkSession
-    probs_df = spark.createDataFrame([(float(p),) for p in probs], "p double")
-    targets = (
-        sizes.crossJoin(F.broadcast(probs_df))
-        .withColumn("_at", F.col("p") * (F.col("_n") - 1))
-        .withColumn("_lo", F.floor("_at"))
-        .withColumn("_hi", F.ceil("_at"))
-        .withColumn("_frac", F.col("_at") - F.col("_lo"))
-    )
-    need = targets.select(*group, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("pos")).distinct()
-    need = need.select(*[F.col(g).alias(f"_n_{g}") for g in group], F.col("pos").alias("_npos"))
-    picked = ranked.join(
-        F.broadcast(need),
-        [*[F.col(g).eqNullSafe(F.col(f"_n_{g}")) for g in group], F.col("pos") == F.col("_npos")],
-        "left_semi",
-    )
-    lo = picked.select(*group, F.col("pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*group, F.col("pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    out = targets.join(lo, [*group, "_lo"], "left").join(hi, [*group, "_hi"], "left")
-    return out.select(
-        *group,
-        "p",
-        (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("quantile"),
-    )
+    counted = long_df.where(F.col(value).isNotNull()).groupBy(F.struct(*group).alias("_k"), F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = prefix_sum(counted, ["_k"], "_v", "_n")
+    rows = salted_join(ranked, ranked.groupBy("_k").agg(F.sum("_n").alias("_total")), ["_k"])
+    wanted = F.transform(F.array(*[F.lit(float(p)) for p in probs]), lambda p: F.struct(p.alias("p"), (p * (F.col("_total") - 1)).alias("at")))
+
+    def holds(position: Column) -> Column:
+        return (position >= F.col("cum_before")) & (position < F.col("cum_before") + F.col("_n"))
+
+    hits = rows.withColumn("_w", F.explode(F.filter(wanted, lambda w: holds(F.floor(w["at"])) | holds(F.ceil(w["at"])))))
+    below, above = F.max(F.when(holds(F.floor("_w.at")), F.col("_v"))), F.max(F.when(holds(F.ceil("_w.at")), F.col("_v")))
+    at = F.max("_w.at")
+    found = hits.groupBy("_k", F.col("_w.p").alias("p")).agg((below + (at - F.floor(at)) * (above - below)).alias("quantile"))
+    return found.select("_k.*", "p", "quantile")
 
 
 def describe(df: DataFrame, cols: Sequence[str], name: str = "column_name", with_nulls: bool = True) -> DataFrame:
@@ -195,23 +159,19 @@ def prefix_sum(df: DataFrame, group: Sequence[str], order: str | Sequence[str],
                partitions: int | None = None) -> DataFrame:
     """Add ``cum_before``: the sum of ``value`` over rows earlier by ``order`` inside ``group``.
 
-    Distributed like ``rank_within``: range partitions, a running sum inside
-    each partition, and broadcast per-partition totals as offsets.
+    Distributed: rows are range-partitioned by (group, order), each partition
+    keeps its own running sums, and a group that spans partitions adds the
+    totals of its earlier ones. There are fewer such offsets than partitions.
+    The partitioned rows are checkpointed once, so this step is eager.
     """
     group = list(group)
     order = [order] if isinstance(order, str) else list(order)
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    keys = [*group, *order]
-    ranged = cut_lineage(df.repartitionByRange(n_parts, *keys).withColumn("_pid", F.spark_partition_id()))
-    local_w = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(local_w), F.lit(0)))
-    totals = ranged.groupBy("_pid", *group).agg(F.sum(value).alias("_tot"))
-    w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {g: f"_g{i}" for i, g in enumerate(group)}
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(w), F.lit(0))).select(
-        F.col("_pid").alias("_opid"), *[F.col(g).alias(renamed[g]) for g in group], "_off"
-    )
-    cond = [F.col("_pid") == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(renamed[g])) for g in group]
-    joined = local.join(F.broadcast(offsets), cond, "inner")
-    return joined.select(*df.columns, (F.col("_off") + F.col("_local")).alias("cum_before"))
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Materialised once: a second run of the range shuffle could sample other bounds.
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *group, *order).withColumn("_pid", F.spark_partition_id()))
+    earlier = (Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(*earlier)), F.lit(0)))
+    totals = ranged.groupBy(F.struct(*group).alias("_key"), F.col("_pid").alias("_opid")).agg(F.sum(value).alias("_tot"))
+    offsets = totals.withColumn("_off", F.sum("_tot").over(Window.partitionBy("_key").orderBy("_opid").rowsBetween(*earlier))).where("_off is not null")
+    joined = local.join(F.broadcast(offsets.drop("_tot")), (F.col("_pid") == F.col("_opid")) & (F.struct(*group) == F.col("_key")), "left")
+    return joined.select(*df.columns, (F.coalesce("_off", F.lit(0)) + F.col("_local")).alias("cum_before"))

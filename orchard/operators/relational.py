@@ -3,7 +3,8 @@
 Hot keys (one product with a tenth of all reviews, one id named by many
 lists) would put a large share of a join into one task. ``salted_join``
 finds the hot keys with a pre-aggregated count, spreads their fact rows over
-``salts`` sub-keys and replicates only the matching dimension rows. The list
+sub-keys, more of them the hotter the key, and replicates only the matching
+dimension rows. The list
 of hot keys is capped, so its broadcast has a fixed bound; keys past the
 cap simply join unsalted, which is still exact.
 """
@@ -20,7 +21,7 @@ _HOT = "_orchard_hot"
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int = 1000) -> DataFrame:
-    """Keys with at least ``min_rows`` rows, at most ``max_keys`` of them (largest first)."""
+    """(keys, count): keys with at least ``min_rows`` rows, at most ``max_keys`` of them (largest first)."""
     return (
         df.where(F.greatest(*[F.col(k).isNotNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNotNull())
         .groupBy(*keys)
@@ -28,7 +29,6 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int =
         .where(F.col("count") >= min_rows)
         .orderBy(F.desc("count"), *keys)
         .limit(max_keys)
-        .select(*keys)
     )
 
 
@@ -37,7 +37,7 @@ def salted_join(
     dim: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    salts: int = 16,
+    salts: int | None = None,
     min_hot_rows: int = 200_000,
     max_hot_keys: int = 1000,
     salt_by: Sequence[str] | None = None,
@@ -45,21 +45,24 @@ def salted_join(
     """Equi-join a large, possibly skewed ``fact`` to ``dim`` on ``on``.
 
     ``how`` is ``inner`` or ``left`` (fact rows kept). Fact rows of a hot key
-    go to one of ``salts`` sub-keys chosen by a hash of ``salt_by`` columns
-    (all fact columns by default), so retried tasks choose the same one.
+    go to one of ``salts`` sub-keys (by default as many as leave about
+    ``min_hot_rows`` rows in each) chosen by a hash of ``salt_by`` columns (all
+    fact columns by default), so retried tasks choose the same one.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     on = list(on)
-    hot = F.broadcast(hot_keys(fact, on, min_hot_rows, max_hot_keys).withColumn(_HOT, F.lit(True)))
+    found = hot_keys(fact, on, min_hot_rows, max_hot_keys)
+    split = F.lit(salts) if salts else F.ceil(F.col("count") / min_hot_rows) + 1
+    hot = F.broadcast(found.select(*on, split.cast("int").alias(_HOT)))
     salt_cols = list(salt_by) if salt_by else [c for c in fact.columns]
     fact_s = fact.join(hot, on, "left").withColumn(
         _SALT,
-        F.when(F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts))).otherwise(F.lit(0)),
+        F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.col(_HOT)).cast("int"), F.lit(0)),
     ).drop(_HOT)
     dim_s = dim.join(hot, on, "left").withColumn(
         _SALT,
-        F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_HOT) - 1, F.lit(0)))),
     ).drop(_HOT)
     return fact_s.join(dim_s, on + [_SALT], how).drop(_SALT)
 
