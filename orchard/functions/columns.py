@@ -59,12 +59,12 @@ def is_missing(col: Column | str, dtype: str) -> Column:
 def keyed_uniform(seed: int | str, key: Column | str) -> Column:
     """A uniform draw in [0, 1) that depends only on (seed, key).
 
-    The first 8 hex digits of ``md5(seed || ':' || key)`` over 2^32. It does
+    The first 13 hex digits of ``md5(seed || ':' || key)`` over 2^52. It does
     not depend on partitioning or row order, so reruns and retried tasks draw
     the same values.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), _c(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(2.0**52)
 
 
 def keyed_hash_order(seed: int | str, key: Column | str) -> Column:

@@ -8,11 +8,14 @@ models are group-by counts, and scoring is an equi-join on the gram.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orchard.operators.profile import prefix_sum
 from orchard.operators.relational import salted_join
+from orchard.session import written
 
 START = "\u0002"
 STOP = "\u0003"
@@ -20,6 +23,12 @@ TOKEN_PATTERN = r"(?U)[\p{L}\p{N}_]+|\S"
 BODY_PATTERN = r"(?ms)^\*\*\* START[^\n]*\n(.*?)^\*\*\* END"
 PARAGRAPH_BREAK = r"\n{2,}"
 
+#: Rows in one part of a stored interval table.
+PART_ROWS = 1_000_000
+#: More draws than this are shuffled to the intervals instead of sent to every task.
+MAX_SENT_DRAWS = 1_000_000
+_PART = "_part"
+
 
 def normalize_line_ends(col: Column) -> Column:
     return F.regexp_replace(col, "\r\n", "\n")
@@ -133,58 +142,66 @@ def score_sequences(seqs: DataFrame, keys: list[str], grams: Column, model: Data
     )
 
 
-def cumulative_intervals(weights: DataFrame, group: list[str], item: str, weight: str) -> DataFrame:
-    """[lo, hi) integer intervals of ``weight`` per group, ordered by item, with the group total.
+@dataclass(frozen=True)
+class Intervals:
+    """What to draw from: for every group, the intervals of [0, total) that its items hold.
 
-    Prefix sums are distributed (range partitions plus offsets), so a large
-    vocabulary is never funnelled through one task.
+    ``items`` repeats an interval for every bucket it overlaps: a group has about as many buckets as items,
+    so a draw meets one or two intervals. ``totals`` has one row for each group. Both may be stored by
+    group (``store``), so that a draw reads only the parts that hold its groups.
     """
-    cum = prefix_sum(weights, group, item, weight)
-    tot = weights.groupBy(*group).agg(F.sum(weight).alias("_total"), F.count(F.lit(1)).alias("_k"))
-    out = cum.join(tot, group) if group else cum.crossJoin(F.broadcast(tot))
-    return out.select(*group, item, F.col("cum_before").alias("lo"),
-                      (F.col("cum_before") + F.col(weight)).alias("hi"), "_total", "_k")
 
+    group: list[str]
+    item: str
+    items: DataFrame
+    totals: DataFrame
+    parts: int = 1
 
-def bucketed(intervals: DataFrame, group: list[str]) -> DataFrame:
-    """Each interval repeated for every bucket it overlaps; a group has as many buckets as items.
+    def store(self, part_rows: int = PART_ROWS) -> Intervals:
+        """The same tables written in parts of about ``part_rows`` rows; all rows of a group share a part."""
+        parts = self.items.count() // part_rows + 1
+        part = F.pmod(F.xxhash64(*self.group), F.lit(parts)).cast("int").alias(_PART)
+        items, totals = (written(t.select("*", part).repartition(parts, _PART), _PART) for t in (self.items, self.totals))
+        return replace(self, items=items, totals=totals, parts=parts)
 
-    A draw r in [0, total) falls in bucket floor(r * k / total), so the
-    equi-join on (group, bucket) meets about one or two intervals per draw.
-    """
-    first = F.floor(F.col("lo") * F.col("_k") / F.col("_total"))
-    last = F.least(F.floor((F.col("hi") - 1) * F.col("_k") / F.col("_total")), F.col("_k") - 1)
-    return intervals.withColumn("bucket", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
+    def holding(self, draws: DataFrame) -> Intervals:
+        """Only the parts that hold groups of ``draws``."""
+        if self.parts == 1:
+            return self
+        part = F.pmod(F.xxhash64(*self.group), F.lit(self.parts)).cast("int")
+        wanted = F.col(_PART).isin([r[0] for r in draws.select(part).distinct().collect()])
+        return replace(self, items=self.items.where(wanted), totals=self.totals.where(wanted))
 
 
-def group_totals(buckets: DataFrame, group: list[str]) -> DataFrame:
-    """(group..., _total, _k) per group of a bucketed interval table; compute once and reuse."""
-    if group:
-        return buckets.select(*group, "_total", "_k").distinct()
-    return buckets.select("_total", "_k").limit(1)
+def cumulative_intervals(weights: DataFrame, group: list[str], item: str, weight: str) -> Intervals:
+    """Intervals as wide as each item's whole-number ``weight``, in order of the items.
+
+    Prefix sums are distributed (range partitions plus offsets), so a large
+    vocabulary is never funnelled through one task.
+    """
+    cum = prefix_sum(weights, group, item, weight)
+    totals = cum.groupBy(*group).agg(F.sum(weight).alias("_total"), F.count(F.lit(1)).alias("_n"))
+    totals = totals.select(*group, "_total", F.ceil(F.col("_total") / F.col("_n")).alias("_width"))
+    joined = cum.join(totals, group) if group else cum.crossJoin(F.broadcast(totals))
+    lo, hi = F.col("cum_before"), F.col("cum_before") + F.col(weight)
+    buckets = F.explode(F.sequence(F.expr("cum_before div _width"), F.expr(f"(cum_before + `{weight}` - 1) div _width")))
+    return Intervals(group, item, joined.select(*group, item, lo.alias("_lo"), hi.alias("_hi"), buckets.alias("_bucket")), totals)
 
 
-def draw_from(draws: DataFrame, buckets: DataFrame, group: list[str], u: str, item: str, key: str,
-              totals: DataFrame | None = None) -> DataFrame:
+def draw_from(draws: DataFrame, intervals: Intervals, u: str, key: str, n_draws: int) -> DataFrame:
     """Pick, for each draw (unique ``key``) with uniform ``u``, the item whose interval holds floor(u * total).
 
-    The draws are few (their number is a parameter: samples x length) and
-    are broadcast, so the large interval table is only scanned, never
-    shuffled. Draws whose group has no intervals keep a NULL item. Callers
-    that draw repeatedly should pass precomputed ``totals`` and a draws
-    table with short lineage, since ``draws`` is read twice.
+    Up to ``MAX_SENT_DRAWS`` draws are broadcast, so the interval table is
+    only scanned; more are shuffled to it. Draws whose group has no intervals
+    keep a NULL item. ``draws`` is read more than once, so callers that draw
+    repeatedly should give it a short lineage.
     """
-    totals = totals if totals is not None else group_totals(buckets, group)
-    if group:
-        d = totals.join(F.broadcast(draws), group)
-    else:
-        d = draws.crossJoin(F.broadcast(totals))
-    d = d.withColumn("_r", F.floor(F.col(u) * F.col("_total"))).withColumn(
-        "bucket", F.floor(F.col("_r") * F.col("_k") / F.col("_total")).cast("long"))
-    b = buckets.select(*group, "bucket", F.col(item).alias("_item"), F.col("lo").alias("_lo"),
-                       F.col("hi").alias("_hi"))
-    picked = b.join(F.broadcast(d), [*group, "bucket"]).where(
-        (F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_hi")))
-    picked = picked.select(*draws.columns, F.col("_item").alias(item))
-    missing = draws.join(picked.select(key), key, "left_anti").withColumn(item, F.lit(None).cast("string"))
+    def sent(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if n_draws <= MAX_SENT_DRAWS else df
+
+    group, found = intervals.group, intervals.holding(draws) if intervals.group else intervals
+    d = found.totals.join(sent(draws), group) if group else draws.crossJoin(F.broadcast(found.totals))
+    d = d.withColumn("_r", F.floor(F.col(u) * F.col("_total"))).withColumn("_bucket", F.expr("_r div _width")).drop(_PART)
+    picked = found.items.drop(_PART).join(sent(d), [*group, "_bucket"]).where("_r >= _lo and _r < _hi").select(*draws.columns, intervals.item)
+    missing = draws.join(picked.select(key), key, "left_anti").withColumn(intervals.item, F.lit(None).cast("string"))
     return picked.unionByName(missing)

@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 # Words per block in the blocked neighbour search: each task compares two
 # blocks, so it holds at most 2 x BLOCK_WORDS vectors.
 BLOCK_WORDS = 2048
+# Running words that one Word2Vec task trains on.
+TASK_WORDS = 100_000
 
 
 def word2vec_vectors(sentences: DataFrame, col: str, size: int, min_count: int, seed: int,
-                     partitions: int = 1) -> DataFrame:
+                     partitions: int | None = None, passes: int = 1) -> DataFrame:
     """Fit MLlib Word2Vec; return (word, count, vector array) for every vocabulary word.
 
     Counts are exact token counts from a group-by, joined to the learned
-    vectors.
+    vectors. Tasks train apart and are averaged after each pass. Without
+    ``partitions``, each task trains on about ``TASK_WORDS`` words, and more tasks
+    make more passes.
     """
+    if partitions is None:
+        partitions = int(sentences.agg(F.coalesce(F.sum(F.size(col)), F.lit(0))).first()[0]) // TASK_WORDS + 1
+        passes = max(passes, partitions.bit_length())
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=col, outputCol="_vec",
-                   numPartitions=partitions)
+                   numPartitions=partitions, maxIter=passes)
     model = w2v.fit(sentences)
     vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
     counts = sentences.select(F.explode(col).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -53,26 +60,26 @@ def nearest_words(vectors: DataFrame, k: int, queries: DataFrame | None = None)
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["is_query"]]
-        c = pdf[~pdf["is_query"]]
+        c = pdf[~pdf["is_query"]].sort_values("word", kind="stable")  # by code point
         if q.empty or c.empty:
             return pd.DataFrame({"word": [], "neighbour": [], "similarity": []})
         qm = np.stack(q["vector"].to_numpy())
         cm = np.stack(c["vector"].to_numpy())
         qm = qm / np.where(np.linalg.norm(qm, axis=1, keepdims=True) == 0, 1.0, np.linalg.norm(qm, axis=1, keepdims=True))
         cm = cm / np.where(np.linalg.norm(cm, axis=1, keepdims=True) == 0, 1.0, np.linalg.norm(cm, axis=1, keepdims=True))
-        sims = np.clip(qm @ cm.T, -1.0, 1.0)
+        sims = np.clip(np.round(qm @ cm.T, 12), -1.0, 1.0)  # equal vectors tie whatever the order of the sums
         cwords = c["word"].to_numpy()
         qwords_ = q["word"].to_numpy()
         sims[qwords_[:, None] == cwords[None, :]] = -np.inf
         take = min(k, len(cwords))
         out_w, out_n, out_s = [], [], []
-        for i, w in enumerate(qwords_):
-            best = np.argpartition(-sims[i], take - 1)[:take] if take < len(cwords) else np.arange(len(cwords))
-            for j in best:
-                if np.isfinite(sims[i, j]):
-                    out_w.append(w)
-                    out_n.append(cwords[j])
-                    out_s.append(float(sims[i, j]))
+        for w, row in zip(qwords_, sims, strict=True):
+            level = np.partition(row, len(row) - take)[len(row) - take]
+            near = np.flatnonzero((row >= level) & np.isfinite(row))  # all that equal the last one, in code-point order
+            for j in near[np.argsort(-row[near], kind="stable")[:k]]:
+                out_w.append(w)
+                out_n.append(cwords[j])
+                out_s.append(float(row[j]))
         return pd.DataFrame({"word": out_w, "neighbour": out_n, "similarity": out_s})
 
     partial = as_query.unionByName(as_cand).groupBy("qb", "cb").applyInPandas(

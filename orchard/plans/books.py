@@ -143,12 +143,12 @@ def unigram_token_sampling(spark: SparkSession, root: str, samples: int = 1000,
     count interval holds it is found by a bucketed equi-join.
     """
     counts = tx.unigram_counts(book_tokens(spark, root), "tokens")
-    intervals = tx.bucketed(tx.cumulative_intervals(counts, [], "token", "count"), [])
+    intervals = tx.cumulative_intervals(counts, [], "token", "count")
     draws = spark.range(0, samples * m).select(
         "id", (F.col("id") / m).cast("long").alias("sample_id"), (F.col("id") % m).alias("pos"),
         keyed_uniform(seed, F.col("id")).alias("u"),
     )
-    picked = tx.draw_from(draws, intervals, [], "u", "token", "id")
+    picked = tx.draw_from(draws, intervals, "u", "id", samples * m)
     return picked.groupBy("sample_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "token"))), lambda s: s["token"]),
                      " ").alias("text"),
@@ -160,16 +160,15 @@ def ngram_text_generation(spark: SparkSession, root: str, samples: int = 1000, m
                           seed: int = 0, n: int = NGRAM_ORDER) -> DataFrame:
     """Generate texts from the shelf's n-gram model, all samples advancing together.
 
-    Step i draws from P(. | last min(i, n-1) tokens) of the matching order
-    through a bucketed join on (order, context, bucket); a context the model
-    lacks emits STOP. The sample state (one short row per sample) is
-    checkpointed after every step, so each step plans against a fixed input.
+    Step i draws from P(. | last min(i, n-1) tokens) of the matching order; a
+    context the model lacks emits STOP. What follows each context is stored by
+    context, so a step reads only the parts that hold its samples' contexts.
+    The sample state (one short row per sample) is checkpointed after every
+    step, so each step plans against a fixed input.
     """
     counts = tx.ngram_counts(book_tokens(spark, root), "tokens", n)
     nexts = counts.select("order", F.col("n1gram").alias("ctx"), F.element_at("ngram", -1).alias("token"), "count")
-    buckets = cut_lineage(tx.bucketed(tx.cumulative_intervals(nexts, ["order", "ctx"], "token", "count"),
-                                      ["order", "ctx"]))
-    totals = cut_lineage(tx.group_totals(buckets, ["order", "ctx"]))
+    intervals = tx.cumulative_intervals(nexts, ["order", "ctx"], "token", "count").store()
     state = spark.range(0, samples).select(F.col("id").alias("sample_id"), F.array(F.lit(tx.START)).alias("tokens"))
     for i in range(1, m + 1):
         ctx_len = min(i, n - 1)
@@ -178,7 +177,7 @@ def ngram_text_generation(spark: SparkSession, root: str, samples: int = 1000, m
             F.slice("tokens", -ctx_len, ctx_len).alias("ctx"),
             keyed_uniform(seed, F.col("sample_id") * F.lit(1_000_003) + F.lit(i)).alias("u"),
         )
-        picked = tx.draw_from(draws, buckets, ["order", "ctx"], "u", "token", "sample_id", totals)
+        picked = tx.draw_from(draws, intervals, "u", "sample_id", samples)
         state = cut_lineage(picked.select(
             "sample_id", F.concat("tokens", F.array(F.coalesce("token", F.lit(tx.STOP)))).alias("tokens")))
     return state.select("sample_id", "tokens", F.size("tokens").cast("int").alias("n_tokens"))

@@ -65,13 +65,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame, *partition_by: str) -> DataFrame:
     """``df`` written as Parquet to a new folder in the checkpoint folder and read from there.
 
-    Cuts the lineage like a checkpoint, but computes ``df`` once and lets later steps read single columns.
+    Cuts the lineage like a checkpoint, but computes ``df`` once and lets later steps read single columns,
+    or single values of the ``partition_by`` columns.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
