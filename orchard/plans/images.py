@@ -13,6 +13,7 @@ from pyspark.sql.functions import pandas_udf
 
 from orchard.functions.columns import keyed_uniform
 from orchard.operators import nets
+from orchard.operators.checkpoints import ModelStore, must_stop
 from orchard.session import output_dir
 from orchard.sources.tables import read_table
 
@@ -42,7 +43,6 @@ def image_dense_classifier(spark: SparkSession, root: str, seed: int = 0, max_ep
     reload scores the same.
     """
     out = out or output_dir(spark, "image_dense_classifier", root)
-    ckpt = os.path.join(out, "best_weights")
     px = image_pixels_normalized(spark, root)
     table = px.select(
         "image_id", F.col("pixels").cast("array<double>").alias("x"), F.array(F.col("label").cast("double")).alias("y"),
@@ -61,23 +61,23 @@ def image_dense_classifier(spark: SparkSession, root: str, seed: int = 0, max_ep
     train = nets.training_partitions(table.where(F.col("role") == "train")).cache()
     val = table.where(F.col("role") == "val")
     has_val = val.limit(1).count() > 0
-    state = {"best": float("inf"), "since": 0, "params": None}
+    store = ModelStore(spark, os.path.join(out, "models"), {**spec.__dict__, "max_epochs": max_epochs, "patience": patience}, table)
+    losses: list[float] = []
 
     def on_epoch(epoch, res, params):
         if has_val:
             loss = nets.evaluate(val, {0: spec}, params)[(0, "all")]["loss"]
         else:
             loss = res[0]["loss"]
-        if loss < state["best"]:
-            state.update(best=loss, since=0, params=params[0])
-            nets.save_params(spark, spec, params[0], ckpt, {"epoch": epoch + 1, "val_loss": loss})
-            return False
-        state["since"] += 1
-        return state["since"] >= patience
+        losses.append(loss)
+        stop, improved = must_stop(spark, losses, patience, lower_is_better=True)
+        if improved or len(losses) == 1:
+            store.save(spec, params[0], {"epoch": epoch + 1, "val_loss": loss})
+        return stop
 
     try:
         nets.fit(train, {0: spec}, max_epochs, on_epoch=on_epoch)
-        _, best, _ = nets.load_params(spark, ckpt)
+        _, best, _ = store.load()
         pred = nets.predict(table, spec, best, ["image_id", "split", "label"])
         pred = pred.withColumn("predicted", (F.element_at("prob", 1) >= 0.5).cast("int"))
         rep = pred.groupBy("split").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.columns import keyed_uniform
 from orchard.operators import nets
+from orchard.operators.checkpoints import ModelStore, must_stop
 from orchard.operators.metrics import binary_log_loss
 from orchard.session import output_dir
 from orchard.sources.tables import read_table
@@ -117,12 +118,11 @@ def passenger_dense_classifier(spark: SparkSession, root: str, seed: int = 0, ma
                                lr: float = 0.05, out: str | None = None) -> DataFrame:
     """14-16-16-1 network with per-epoch history, early stopping on training accuracy and a test report.
 
-    The model is saved after every epoch that improves training accuracy; a
-    rerun resumes from the last saved model (or reuses it when training had
-    finished).
+    The model is saved after every epoch that improves training accuracy. A
+    rerun with the same settings and data resumes from the last saved model
+    (or reuses it when training had finished); any other trains its own.
     """
     out = out or output_dir(spark, "passenger_dense_classifier", root)
-    ckpt = os.path.join(out, "best_model")
     wide = standardized_wide(passengers(spark, root))
     table = wide.select(
         KEY, F.array(*[F.col(c) for c in FEATURES]).alias("x"), F.array(F.col(LABEL).cast("double")).alias("y"),
@@ -132,7 +132,8 @@ def passenger_dense_classifier(spark: SparkSession, root: str, seed: int = 0, ma
     spec = nets.NetSpec([len(FEATURES), 16, 16, 1], hidden="relu", output="sigmoid", loss="bce", lr=lr, batch=32,
                         seed=seed)
     train = nets.training_partitions(table.where(F.col("split") == "train")).cache()
-    saved = nets.load_params(spark, ckpt)
+    store = ModelStore(spark, os.path.join(out, "models"), {**spec.__dict__, "max_epochs": max_epochs}, table)
+    saved = store.load()
     history: list[dict] = []
     params = None
     start = 0
@@ -140,8 +141,7 @@ def passenger_dense_classifier(spark: SparkSession, root: str, seed: int = 0, ma
     if saved is not None:
         _, params, meta = saved
         history, start, finished = meta.get("history", []), meta.get("epoch", 0), meta.get("finished", False)
-    best = max((h["accuracy"] for h in history), default=-1.0)
-    state = {"best": best, "params": params, "history": history}
+    state = {"params": params, "history": history}
 
     def on_epoch(epoch, res, new_params):
         r = res[0]
@@ -149,19 +149,18 @@ def passenger_dense_classifier(spark: SparkSession, root: str, seed: int = 0, ma
         val = ev.get((0, "all"), dict(loss=float("nan"), accuracy=float("nan")))
         state["history"].append(dict(epoch=epoch + 1, loss=r["loss"], accuracy=r["accuracy"],
                                      val_loss=val["loss"], val_accuracy=val["accuracy"]))
-        if r["accuracy"] > state["best"]:
-            state["best"], state["params"] = r["accuracy"], new_params[0]
-            nets.save_params(spark, spec, new_params[0], ckpt, {"epoch": epoch + 1, "history": state["history"]})
-            return False
-        return True
+        stop, improved = must_stop(spark, [h["accuracy"] for h in state["history"]], patience=1)
+        if improved or state["params"] is None:
+            state["params"] = new_params[0]
+            store.save(spec, new_params[0], {"epoch": epoch + 1, "history": state["history"]})
+        return stop
 
     try:
         if not finished:
             init = {0: params} if params is not None else None
             nets.fit(train, {0: spec}, max_epochs, params=init, start_epoch=start, on_epoch=on_epoch)
-            nets.save_params(spark, spec, state["params"], ckpt,
-                             {"epoch": len(state["history"]), "history": state["history"], "finished": True})
-        final = nets.load_params(spark, ckpt)[1]
+            store.save(spec, state["params"], {"epoch": len(state["history"]), "history": state["history"], "finished": True})
+        final = store.load()[1]
         pred = nets.predict(table.where(F.col("split") == "test"), spec, final, [KEY, LABEL])
         pred = pred.select(KEY, LABEL, F.element_at("prob", 1).alias("p"),
                            (F.element_at("prob", 1) >= 0.5).cast("int").alias("predicted")).cache()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.functions.columns import year_after_comma
+from orchard.operators.checkpoints import early_stopping
 from orchard.sources.tables import read_table
 
 #: A review this many seconds behind one already delivered is late.
@@ -38,6 +39,19 @@ def late_review_audit(spark: SparkSession, root: str) -> DataFrame:
     ).where("month is not null or file_late = 0")
 
 
+def early_stopping_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Where a watch on each product's monthly number of reviews would have stopped, to compare stopping rules on real curves.
+
+    A product is a run and its months with reviews are the epochs. The watch begins at the fifth and ends
+    after three months in a row without a new high, counted with a margin of 0 and of 1 review.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("unixReviewTime") / 86_400).cast("int"))
+    months = (read_table(spark, root, "reviews").where("asin is not null").groupBy(F.col("asin").alias("run"), F.trunc(day, "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("reviews")))
+    epochs = months.withColumn("epoch", F.row_number().over(Window.partitionBy("run").orderBy("month")))
+    return early_stopping(epochs, ["run"], "epoch", "reviews", patience=3, min_deltas=(0, 1), start_epoch=5)
+
+
 def reviewer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Share of the reviewers who began in one year that still review in each later year, years without any included."""
     reviews = read_table(spark, root, "reviews").select("reviewerID", year_after_comma("reviewTime").alias("year")).where("year is not null")

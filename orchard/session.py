@@ -99,3 +99,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for what the caller itself made in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
