@@ -16,6 +16,7 @@ from orchard.operators import text as tx
 from orchard.operators.relational import salted_join
 from orchard.operators.vectors import nearest_words, word2vec_vectors
 from orchard.session import cut_lineage, output_dir
+from orchard.sources.files import read_text_files
 from orchard.sources.tables import read_table
 
 NGRAM_ORDER = 3
@@ -23,7 +24,11 @@ NGRAM_ORDER = 3
 
 def book_bodies(spark: SparkSession, root: str) -> DataFrame:
     """One row per book: LF line ends, the body between its markers (NULL without them)."""
-    books = read_table(spark, root, "books")
+    return cut_bodies(read_table(spark, root, "books"))
+
+
+def cut_bodies(books: DataFrame) -> DataFrame:
+    """The same for any table of raw texts (doc_id, file_name, text)."""
     text = tx.normalize_line_ends(F.col("text"))
     body = tx.extract_body(text)
     return books.select(
@@ -70,14 +75,24 @@ def shelf_ngram_model(spark: SparkSession, root: str, n: int = NGRAM_ORDER) -> D
 
 
 def book_language_models(spark: SparkSession, root: str, n: int = NGRAM_ORDER, out: str | None = None) -> DataFrame:
-    """Fit uniform, unigram and n-gram models over the shelf and write them with the bodies.
+    """Fit uniform, unigram and n-gram models over the shelf and write them with the bodies."""
+    return fit_language_models(read_table(spark, root, "books"), out or output_dir(spark, "book_language_models", root), n)
+
+
+def language_models_of_files(spark: SparkSession, path: str, n: int = NGRAM_ORDER, out: str | None = None) -> DataFrame:
+    """The same for the raw text files under ``path``, each named by its file."""
+    books = read_text_files(spark, path).select(F.col("file_name").alias("doc_id"), "file_name", "text")
+    return fit_language_models(books, out or output_dir(spark, "file_language_models", path), n)
+
+
+def fit_language_models(books: DataFrame, out: str, n: int = NGRAM_ORDER) -> DataFrame:
+    """Write the bodies of ``books`` and their uniform, unigram and n-gram models to ``out``.
 
     Books without markers are recorded in their own table. Returns the
     written n-gram model.
     """
-    out = out or output_dir(spark, "book_language_models", root)
-    bodies = book_bodies(spark, root)
-    bodies.write.mode("overwrite").parquet(os.path.join(out, "bodies"))
+    spark = books.sparkSession
+    cut_bodies(books).write.mode("overwrite").parquet(os.path.join(out, "bodies"))
     written = spark.read.parquet(os.path.join(out, "bodies"))
     written.where(~F.col("has_markers")).select("doc_id", "file_name").write.mode("overwrite").parquet(
         os.path.join(out, "no_markers"))

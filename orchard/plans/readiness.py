@@ -30,7 +30,7 @@ from orchard.operators.stats import (
     two_proportion_z,
 )
 from orchard.session import output_dir
-from orchard.sources.files import read_delimited, write_delimited
+from orchard.sources.files import read_deliveries, read_delimited, write_delimited
 from orchard.sources.tables import SCHEMAS, read_table
 
 # Rows kept by the cleaning step: state-wide organisations, the all-students
@@ -85,22 +85,23 @@ def flag_rows(panel: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ingest and codes
 
 
-def read_yearly_files(spark: SparkSession, paths: list[str], schema=None) -> DataFrame:
-    """Read yearly CSV files by one declared schema, recording each row's origin file."""
-    schema = schema or SCHEMAS["readiness"]
-    body = schema.__class__([f for f in schema.fields if f.name != "file_name"])
-    df = read_delimited(spark, paths, body)
-    return df.withColumn("file_name", F.col("_metadata.file_name"))
-
-
-def readiness_panel_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean and stack the yearly rows, write them as headered CSV, and return the written table."""
-    out = out or output_dir(spark, "readiness_panel_ingest", root)
-    panel = cleaned_panel(spark, root)
+def save_panel(panel: DataFrame, out: str) -> DataFrame:
+    """Write the cleaned panel as headered CSV and return the written table."""
     path = os.path.join(out, "panel_csv")
     write_delimited(panel, path)
     schema = SCHEMAS["readiness"].__class__([f for f in SCHEMAS["readiness"].fields if f.name not in DROPPED_COLUMNS])
-    return read_delimited(spark, path, schema)
+    return read_delimited(panel.sparkSession, path, schema)
+
+
+def ingest_yearly_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Read the yearly CSV files under ``path``, clean and stack them, and save the panel with each row's origin file."""
+    raw = read_deliveries(spark, path, SCHEMAS["readiness"])
+    return save_panel(clean_panel(raw), out or output_dir(spark, "yearly_files_panel", path))
+
+
+def readiness_panel_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean the rows of the stacked table, write them as headered CSV, and return the written table."""
+    return save_panel(cleaned_panel(spark, root), out or output_dir(spark, "readiness_panel_ingest", root))
 
 
 def ordinal_lookup(col: str, mapping: dict[str, int], default: int):
