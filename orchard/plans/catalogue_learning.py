@@ -10,11 +10,10 @@ import os
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import PCA, OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.stat import Summarizer
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +34,7 @@ PCA_COMPONENTS = 15
 TREE_DEPTH = 5
 TUNED_DEPTHS = [5, 7, 9, 12]
 TEST_SHARE = 0.25
+VALIDATION_SHARE = 0.25
 
 _SYN = T.ArrayType(T.StructType([T.StructField("word", T.StringType()), T.StructField("similarity", T.DoubleType())]))
 
@@ -107,11 +107,12 @@ def category_encoding_report(spark: SparkSession, root: str, components: int = P
 
 
 def rating_rows(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
-    """One row per rated review of a known product: features, label and a reviewer-level test flag.
+    """One row per rated review of a known product: features, label, a reviewer-level test flag and a validation flag.
 
     Features: price (missing prices take the mean price), also-viewed list
     length (0 when absent) and the one-hot top category (all zeros when
-    missing). Test reviewers are a keyed-random quarter.
+    missing), in a sparse vector. Test reviewers and validation reviews are
+    keyed-random quarters, so they do not depend on how the rows are dealt.
     """
     products = load_products(spark, root)
     mean_price = products.agg(F.avg("price").alias("_mp"))
@@ -120,19 +121,20 @@ def rating_rows(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     feats = products.select(
         "asin", "price", F.coalesce(F.array_size(list_under("related", "also_viewed")), F.lit(0)).alias("n_viewed"),
         top_category("categories").alias("category"),
-    ).crossJoin(F.broadcast(mean_price)).join(F.broadcast(index.select("category", "idx")), "category", "left")
-    onehot = F.transform(F.sequence(F.lit(0), F.lit(max(levels - 1, 0))),
-                         lambda i: F.when(F.col("idx") == i, F.lit(1.0)).otherwise(F.lit(0.0)))
-    if levels == 0:
-        onehot = F.array().cast("array<double>")
-    feats = feats.select("asin", F.array(F.coalesce("price", "_mp").cast("double"),
-                                         F.col("n_viewed").cast("double")).alias("_num"), onehot.alias("_oh"))
+    ).crossJoin(F.broadcast(mean_price)).join(index.select("category", F.col("idx").cast("double")), "category", "left")
+    feats = feats.select("asin", F.coalesce("price", "_mp").cast("double").alias("price"), "n_viewed", F.coalesce("idx", F.lit(float(levels))).alias("idx"))
     reviews = load_reviews(spark, root).where(F.col("overall").isNotNull() & F.col("asin").isNotNull()).select(
         "asin", "reviewerID", "overall")
     joined = salted_join(reviews, feats, ["asin"], "inner", salt_by=["asin", "reviewerID", "overall"])
-    return joined.select(
-        array_to_vector(F.concat("_num", "_oh")).alias("features"), F.col("overall").alias("label"),
+    inputs = ["price", "n_viewed"]
+    if levels:  # an index past the last category gives all zeros
+        encoder = OneHotEncoder(inputCol="idx", outputCol="onehot", handleInvalid="keep", dropLast=True)
+        joined, inputs = encoder.fit(index.select(F.col("idx").cast("double"))).transform(joined), [*inputs, "onehot"]
+    review = F.concat_ws("|", "reviewerID", "asin", F.col("overall").cast("string"))
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(joined).select(
+        "features", F.col("overall").alias("label"),
         (keyed_uniform(seed, F.col("reviewerID")) < TEST_SHARE).alias("test"),
+        (keyed_uniform(f"{seed}:validation", review) < VALIDATION_SHARE).alias("validation"),
     )
 
 
@@ -157,15 +159,10 @@ def rating_tree_depth_tuning(spark: SparkSession, root: str, seed: int = 0, dept
     rows = rating_rows(spark, root, seed).cache()
     try:
         train, test = rows.where(~F.col("test")), rows.where(F.col("test"))
-        tree = DecisionTreeRegressor(seed=seed)
-        grid = ParamGridBuilder().addGrid(tree.maxDepth, list(depths)).build()
-        evaluator = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction")
-        tvs = TrainValidationSplit(estimator=tree, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.75,
-                                   seed=seed)
-        model = tvs.fit(train)
-        valid = list(model.validationMetrics)
+        fitted, checked = train.where(~F.col("validation")), train.where(F.col("validation"))
+        valid = [_rmse(DecisionTreeRegressor(maxDepth=d, seed=seed).fit(fitted).transform(checked)) for d in depths]
         best = list(depths)[min(range(len(valid)), key=lambda i: (valid[i], i))]
-        rmse = _rmse(model.bestModel.transform(test))
+        rmse = _rmse(DecisionTreeRegressor(maxDepth=best, seed=seed).fit(train).transform(test))
     finally:
         rows.unpersist()
     row = [(float(rmse), *[float(v) for v in valid], int(best))]
