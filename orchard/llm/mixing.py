@@ -23,6 +23,8 @@ MAX_REPEATS = 2.0
 #: A source is permuted as 2^10 blocks of 2^10 parts each, so the budget is met to a millionth of the source.
 _BLOCK_BITS = 10
 SEED = 17
+#: The plan, one row for each source, is sent to every task up to this many sources.
+MAX_SENT_SOURCES = 500_000
 
 
 def _tokens(text: Column) -> Column:
@@ -54,10 +56,11 @@ def exponent(shares: DataFrame, target_entropy: float = TARGET_ENTROPY, max_repe
 
 def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
                 target_entropy: float = TARGET_ENTROPY, max_repeats: float = MAX_REPEATS, seed: int = SEED) -> DataFrame:
-    """``docs`` with repeats as the mix asks, plus ``mix_pass`` (0, 1, ...) and ``mix_block``, the document's place in that pass.
+    """``docs`` with repeats as the mix asks, plus ``mix_pass``, the how-manieth read of the document (from 0), and ``mix_block``.
 
-    Rows without a source form one source of their own. Texts without words are read once. Reading the
-    passes in order of (mix_pass, mix_block) gives every stretch the mixed proportions.
+    ``mix_block`` is the place at which to read the row, from 0 to 2^20, in one order for all sources. The
+    reads of every source are spread over the whole order, so each stretch of it has the mixed proportions.
+    Rows without a source form one source of their own. Texts without words are read once.
     """
     place = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 64 - 2 * _BLOCK_BITS).cast("int")
     name = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")).alias("s")  # never null, so it can be joined
@@ -80,10 +83,14 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
     plan = cut_lineage(part.join(last, "s", "left").select("s", "passes", F.coalesce("last", F.lit(-1)).alias("last")))
 
     placed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), place.alias("place"), name)
-    joined = placed.join(plan, "s", "left")
-    times = F.coalesce(F.col("passes") + F.when(F.col("place") <= F.col("last"), 1).otherwise(0), F.lit(1))
-    out = joined.select("doc", "place", F.explode(F.sequence(F.lit(0), F.greatest(times, F.lit(1)) - 1)).alias("mix_pass"))
-    return out.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns], "mix_pass", F.col("place").alias("mix_block"))
+    # texts are not shuffled by source, since one source may hold much of them
+    joined = placed.join(F.broadcast(plan) if plan.count() <= MAX_SENT_SOURCES else plan, "s", "left")
+    times = F.greatest(F.coalesce(F.col("passes") + F.when(F.col("place") <= F.col("last"), 1).otherwise(0), F.lit(1)), F.lit(1))
+    out = joined.select("doc", "place", "passes", "last", F.explode(F.sequence(F.lit(0), times - 1)).alias("mix_pass"))
+    places = 1 << 2 * _BLOCK_BITS
+    reads = F.greatest(F.coalesce(F.col("passes") + (F.col("last") + 1) / places, F.lit(1.0)), F.lit(1.0))
+    order = F.floor((F.col("mix_pass") * places + F.col("place")) / reads).cast("int")
+    return out.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns], "mix_pass", order.alias("mix_block"))
 
 
 def temperature_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
