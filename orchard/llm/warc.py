@@ -10,6 +10,7 @@ reaches will do, and a lost executor's files are written again.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 from collections.abc import Iterator
@@ -81,6 +82,20 @@ def write_captures(captures: DataFrame, path: str, key: str, url: str, payload:
     records.write.mode("overwrite").option("lineSep", _CRLF * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
 
 
+def _sha1_hex(digest: str | None) -> str | None:
+    """The lower-case hexadecimal form of a ``sha1:`` digest, which most crawlers write in base32; None for other algorithms."""
+    algorithm, _, value = (digest or "").partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
+def _header(lines: list[str]) -> dict[str, str]:
+    """Fields by lower-case name; the blank behind the colon is optional."""
+    parts = (line.partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, _, value in parts}
+
+
 def _parse(data: bytes) -> Iterator[dict]:
     """Records of one archive file; ``Content-Length`` bounds each block, so payloads may hold anything."""
     if data[:2] == b"\x1f\x8b":
@@ -88,20 +103,20 @@ def _parse(data: bytes) -> Iterator[dict]:
     at = 0
     while (at := data.find(b"WARC/", at)) >= 0:
         split = data.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in data[at:split].decode().split(_CRLF)[1:])
-        start, at = split + 4, split + 4 + int(fields["Content-Length"])
-        block, n_bytes, digest = data[start:at], None, fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None
-        if "msgtype" in fields["Content-Type"]:
+        fields = _header(data[at:split].decode(errors="replace").split(_CRLF)[1:])
+        start, at = split + 4, split + 4 + int(fields["content-length"])
+        block, n_bytes, digest = data[start:at], None, _sha1_hex(fields.get("warc-payload-digest"))
+        if "msgtype" in fields.get("content-type", "") or block.startswith(b"HTTP/"):
             head, _, block = block.partition(b"\r\n\r\n")
-            stated = [line.split(b":", 1)[1] for line in head.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-            n_bytes = int(stated[0]) if stated else len(block)
-        if fields["WARC-Type"] == "response":
+            stated = _header(head.decode(errors="replace").split(_CRLF)[1:]).get("content-length", "")
+            n_bytes = int(stated) if stated.isdecimal() else len(block)
+        if fields["warc-type"] == "response":
             n_bytes, found = len(block), hashlib.sha1(block).hexdigest()
             if digest not in (None, found):
-                raise ValueError(f"record {fields['WARC-Record-ID']}: payload digest is {found}, not {digest}")
+                raise ValueError(f"record {fields['warc-record-id']}: payload digest is {found}, not {digest}")
             digest = found
-        yield {"record_id": fields["WARC-Record-ID"], "record_type": fields["WARC-Type"], "concurrent_to": fields.get("WARC-Concurrent-To"),
-               "refers_to": fields.get("WARC-Refers-To"), "target_uri": fields.get("WARC-Target-URI"), "date": fields.get("WARC-Date"),
+        yield {"record_id": fields["warc-record-id"], "record_type": fields["warc-type"], "concurrent_to": fields.get("warc-concurrent-to"),
+               "refers_to": fields.get("warc-refers-to"), "target_uri": fields.get("warc-target-uri"), "date": fields.get("warc-date"),
                "payload_digest": digest, "payload_bytes": n_bytes, "payload": block}
 
 
