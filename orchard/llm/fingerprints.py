@@ -7,7 +7,7 @@ by adding or subtracting its vector (``combine``).
 
 * The first 4 lanes (modulo 2^32) hold uniform hashes of whole paragraphs: equal multisets of
   paragraphs have equal lanes, and others agree with odds of 2^-128.
-* The other 60 lanes (modulo 2^16) hold +1 or -1 for every run of three words of the
+* The other 60 lanes (modulo 2^15) hold +1 or -1 for every run of three words of the
   paragraph. A run starts at every word, so an inserted word changes only the runs that hold it. The
   cosine of the lanes estimates how much of two documents is the same (standard error 1/8).
 
@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXACT, LIKENESS = 4, 60
-#: Four counters of 15 bits share one long; past 32,767 a counter carries 1 into its neighbour, far below the likeness error.
+#: Four counters modulo 2^14 share one long. A bit between them takes each carry and is cleared after every addition, so sums are exact for texts of any length.
 _ONES = sum(1 << (15 * k) for k in range(4))
-_ROOM = (1 << 60) - 1
+_ROOM = 0x3FFF * _ONES
 
 _LINES = "filter(split(coalesce({text}, ''), '\\n'), l -> l != '')"
 #: A hash for the run of three words from each word of a paragraph on; the last two runs are shorter. Only the first word is consumed.
@@ -33,7 +33,7 @@ _EXACT = ", ".join(f"""aggregate({{paragraphs}}, 0L, (total, p) -> (total + (shi
                    for h in ("xxhash64(p)", "xxhash64(p, 1)") for s in (0, 32))
 _COUNTS = ", ".join(f"aggregate({{runs}}, 0L, (total, v) -> (total + (shiftrightunsigned(v, {s}) & {_ONES}L)) & {_ROOM}L)" for s in range(15))
 _SIGNS = """flatten(transform(array({counts}), c -> transform(array(0, 15, 30, 45), s ->
-    ((shiftrightunsigned(c, s) & 32767L) * 2 - {n}) & 65535L)))"""
+    ((shiftrightunsigned(c, s) & 16383L) * 2 - {n}) & 32767L)))"""
 
 
 def add_fingerprints(docs: DataFrame, text: str, lanes: str) -> DataFrame:
@@ -49,7 +49,7 @@ def add_fingerprints(docs: DataFrame, text: str, lanes: str) -> DataFrame:
 
 def combine(a: Column, b: Column, sign: int = 1) -> Column:
     """Lanes of both documents together, or with ``sign=-1`` of ``a`` without the paragraphs of ``b``."""
-    room = lambda i: F.when(i < EXACT, F.lit(0xFFFFFFFF).cast("long")).otherwise(F.lit(0xFFFF).cast("long"))
+    room = lambda i: F.when(i < EXACT, F.lit(0xFFFFFFFF).cast("long")).otherwise(F.lit(0x7FFF).cast("long"))
     return F.transform(F.zip_with(a, b, lambda x, y: x + sign * y), lambda v, i: v.bitwiseAND(room(i)))
 
 
@@ -61,7 +61,7 @@ def to_hex(lanes: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of content in common, 0 to 1; exactly 1 for equal fingerprints."""
     def signed(lanes: Column) -> Column:
-        return F.transform(F.slice(lanes, EXACT + 1, LIKENESS), lambda v: (v - F.when(v >= 0x8000, 0x10000).otherwise(0)).cast("double"))
+        return F.transform(F.slice(lanes, EXACT + 1, LIKENESS), lambda v: (v - F.when(v >= 0x4000, 0x8000).otherwise(0)).cast("double"))
 
     def dot(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)
