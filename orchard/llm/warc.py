@@ -19,6 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.llm.components import connected_components
+from orchard.llm.tables import saved
+from orchard.operators.relational import salted_join
 from orchard.session import output_dir
 
 #: Equal payloads from this many bytes on are stored once; revisit records name the stored one.
@@ -145,14 +148,25 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row for each capture: capture_id and the structs ``response`` (or revisit), ``request`` and ``metadata``.
 
-    A record belongs to the response it is concurrent to; a part that the archive lacks is null, and of
-    several records of one kind, the one with the smallest record_id counts.
+    Records belong to one capture when they name each other, directly or through further records, in
+    either direction. A part that the archive lacks is null, and of several records of one kind, the one
+    with the smallest record_id counts.
     """
+    kinds = {"response": ["response", "revisit"], "request": ["request"], "metadata": ["metadata"]}
     columns = [c for c in records.columns if c != "concurrent_to"]
     keyed = records.select(F.coalesce("concurrent_to", "record_id").alias("capture_id"), F.struct(*columns).alias("r"))
-    kind = F.col("r.record_type")
-    part = lambda *kinds: F.min_by(F.when(kind.isin(*kinds), F.col("r")), F.when(kind.isin(*kinds), F.col("r.record_id")))
-    return keyed.groupBy("capture_id").agg(part("response", "revisit").alias("response"), part("request").alias("request"), part("metadata").alias("metadata"))
+    parts = [F.min_by(F.when(F.col("r.record_type").isin(types), F.col("r")), F.when(F.col("r.record_type").isin(types), F.col("r.record_id"))).alias(part)
+             for part, types in kinds.items()]
+    named = saved(keyed.groupBy("capture_id").agg(*parts, F.collect_set("r.record_id").alias("members")))
+    # a record that others name can itself name another one: then both groups are one capture
+    headless = named.where(~F.array_contains("members", F.col("capture_id"))).select(F.col("capture_id").alias("a"))
+    links = named.select(F.explode("members").alias("a"), F.col("capture_id").alias("b")).where("a != b").join(headless, "a")
+    captures = named.drop("members")
+    if links.isEmpty():
+        return captures
+    grouped = captures.join(connected_components(links), F.col("capture_id") == F.col("node"), "left").groupBy(F.coalesce("root", "capture_id").alias("capture_id"))
+    merged = grouped.agg(*[F.min_by(part, f"{part}.record_id").alias(part) for part in kinds])
+    return merged.withColumn("capture_id", F.coalesce("response.record_id", "capture_id"))
 
 
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -165,4 +179,6 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = captures.select("capture_id", key.alias("page_id"), "response.payload_bytes", "response.payload_digest",
                            "response.record_type", F.col("response.refers_to").alias("stored_id"), F.col("response.target_uri").alias("url"))
     stored = rows.where("record_type = 'response'").select(F.col("capture_id").alias("stored_id"), F.col("page_id").alias("refers_to"))
-    return rows.join(stored, "stored_id", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
+    revisits = salted_join(rows.where("stored_id is not null"), stored, ["stored_id"], "left")
+    return rows.where("stored_id is null").withColumn("refers_to", F.lit(None).cast("long")).select(columns).unionByName(revisits.select(columns))
