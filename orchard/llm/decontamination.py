@@ -131,10 +131,11 @@ def mark_leaks(docs: DataFrame, items: DataFrame, text: str = "text", leaks: str
     """``docs`` with the array column ``leaks``: the test items found in each text, empty for clean ones.
 
     Null texts are clean. Items with a null id or text are left out; equal items are all found.
+    A column of ``docs`` that is already named ``leaks`` is replaced.
     """
     items = items.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).dropna().where("trim(text) != ''")
     shards = max(1, -(-items.count() // SHARD_ITEMS))
-    marked = docs.withColumn(leaks, F.array().cast(_HIT_DDL))
+    marked = docs.drop(leaks).withColumn(leaks, F.array().cast(_HIT_DDL))
     for shard in range(shards):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(shards)) == shard).orderBy("id", "text").collect()
         if not rows:

@@ -61,7 +61,9 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
     ``mix_block`` is the place at which to read the row, from 0 to 2^20, in one order for all sources. The
     reads of every source are spread over the whole order, so each stretch of it has the mixed proportions.
     Rows without a source form one source of their own. Texts without words are read once.
+    Columns of ``docs`` that already have one of the two names are replaced.
     """
+    docs = docs.drop("mix_pass", "mix_block")
     place = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 64 - 2 * _BLOCK_BITS).cast("int")
     name = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")).alias("s")  # never null, so it can be joined
     rows = docs.select(name, place.alias("place"), _tokens(F.col(text)).alias("tokens"))

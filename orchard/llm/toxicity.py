@@ -205,7 +205,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     """``docs`` with the column ``score``: the probability, 0 to 1, that the text is toxic.
 
     ``labels`` (key, toxic 0 or 1) names the documents that the classifier learns from; rows with a null
-    are left out, and without labels every score is 0.5. Null texts are empty.
+    are left out, and without labels every score is 0.5. Null texts are empty. A column of ``docs`` that is
+    already named ``score`` is replaced.
     """
     context = docs.sparkSession.sparkContext
     log_p = context.broadcast(_trigram_model(docs.select(text)).tolist())
@@ -265,7 +266,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
             known.clear()
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out)], names=[*batch.schema.names, score])
 
-    return docs.mapInArrow(judge, docs.withColumn(score, F.lit(0.0)).schema)
+    rows = docs.drop(score)
+    return rows.mapInArrow(judge, rows.withColumn(score, F.lit(0.0)).schema)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
