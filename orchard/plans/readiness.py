@@ -15,13 +15,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orchard.functions.columns import normal_quantile
+from orchard.functions.columns import normal_quantile, normal_two_sided_p
 from orchard.operators.profile import corr_long, describe, rank_within
 from orchard.operators.relational import ordered_pairs
 from orchard.operators.stats import (
     autocorrelation,
     chi_square_test,
     design_columns,
+    false_discovery_adjusted,
     ks_two_sample,
     nested_f_test,
     ols_fit,
@@ -307,6 +308,26 @@ def readiness_pairwise_ztests(spark: SparkSession, root: str, alpha: float = 0.0
     )
 
 
+def readiness_gap_screen(spark: SparkSession, root: str, alpha: float = 0.05) -> DataFrame:
+    """Organisations and student groups whose readiness rate differs from the state's, allowing for the many comparisons.
+
+    Every group is compared with the rate of all children of the state in the same year and measure.
+    """
+    rows = read_table(spark, root, "readiness").distinct().where(
+        F.col("Measure").endswith("ReadinessFlag") & (F.col("MeasureValue") == "Y") & F.col("Numerator").isNotNull())
+    is_state = F.coalesce((F.col("OrganizationLevel") == "State") & (F.col("StudentGroupType") == "All"), F.lit(False))
+    year = ["schoolyear", "Measure"]
+    state = rows.where(is_state).groupBy(*year).agg(F.try_divide(F.sum("Numerator"), F.sum("Denominator")).alias("rate"))
+    group = [*year, "OrganizationId", "StudentGroupType", "StudentGroup"]
+    groups = rows.where(~is_state).groupBy(*group).agg(F.sum("Numerator").alias("ready"), F.sum("Denominator").alias("children")).where("children > 0")
+    gap = F.col("ready") / F.col("children") - F.col("rate")
+    # one row for each year and measure
+    compared = groups.join(F.broadcast(state), year, "left").withColumn("gap", gap)
+    tests = compared.withColumn("z", F.try_divide("gap", F.sqrt(F.col("rate") * (1 - F.col("rate")) / F.col("children")))).withColumn("p", normal_two_sided_p(F.col("z")))
+    return false_discovery_adjusted(tests, year, "p").select(
+        *group, "ready", "children", "gap", "z", "adjusted_p", (F.col("adjusted_p") < alpha).alias("differs"))
+
+
 def readiness_z_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise year z and p as a full square per flag measure (z antisymmetric, p symmetric)."""
     per_year, grid = _year_pair_tests(spark, root)

@@ -52,6 +52,34 @@ def early_stopping_replay(spark: SparkSession, root: str) -> DataFrame:
     return early_stopping(epochs, ["run"], "epoch", "reviews", patience=3, min_deltas=(0, 1), start_epoch=5)
 
 
+def _history(reviews: DataFrame, key: str) -> DataFrame:
+    """(key, t, reviews, rated, stars, last) for every moment ``t`` at which ``key`` has reviews: what lies before it.
+
+    Reviews of one moment are summed first, so a window holds at most one row for each day.
+    """
+    moments = reviews.where(F.col(key).isNotNull()).groupBy(key, F.col("unixReviewTime").alias("t")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("overall").alias("n_rated"), F.sum("overall").alias("sum"))
+    before = Window.partitionBy(key).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    return moments.select(key, F.col("t").alias("unixReviewTime"), F.sum("n").over(before).alias("n"),
+                          F.try_divide(F.sum("sum").over(before), F.sum("n_rated").over(before)).alias("mean"), F.max("t").over(before).alias("last"))
+
+
+def review_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct review with the number and mean of the ratings that its product and its reviewer had before it.
+
+    Training features that don't look ahead: reviews of the same moment do not see each other.
+    """
+    reviews = read_table(spark, root, "reviews").distinct()
+    product = _history(reviews, "asin").select("asin", "unixReviewTime", F.col("n").alias("p_n"), F.col("mean").alias("product_mean"))
+    reviewer = _history(reviews, "reviewerID").select("reviewerID", "unixReviewTime", F.col("n").alias("r_n"), F.col("mean").alias("reviewer_mean"), "last")
+    rows = reviews.select("reviewerID", "asin", "unixReviewTime", "overall")
+    # one day of one product or reviewer is a small key, so these joins have no hot one
+    joined = rows.join(product, ["asin", "unixReviewTime"], "left").join(reviewer, ["reviewerID", "unixReviewTime"], "left")
+    return joined.select(
+        "reviewerID", "asin", "unixReviewTime", "overall", F.coalesce("p_n", F.lit(0)).alias("product_reviews"), "product_mean",
+        F.coalesce("r_n", F.lit(0)).alias("reviewer_reviews"), "reviewer_mean", F.floor((F.col("unixReviewTime") - F.col("last")) / 86_400).cast("int").alias("days_since_last"))
+
+
 def reviewer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Share of the reviewers who began in one year that still review in each later year, years without any included."""
     reviews = read_table(spark, root, "reviews").select("reviewerID", year_after_comma("reviewTime").alias("year")).where("year is not null")
@@ -93,3 +121,14 @@ SELECT g.cohort_year, CAST(g.years_since AS INTEGER) AS years_since, g.cohort_si
 FROM g LEFT JOIN r ON r.cohort_year = g.cohort_year AND r.year = g.cohort_year + g.years_since
 GROUP BY g.cohort_year, g.years_since, g.cohort_size
 """
+
+REVIEW_HISTORY_FEATURES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews)
+SELECT reviewerID, asin, unixReviewTime, overall,
+       CASE WHEN asin IS NULL THEN 0 ELSE count(*) OVER p END AS product_reviews, CASE WHEN asin IS NOT NULL THEN avg(overall) OVER p END AS product_mean,
+       count(*) OVER v AS reviewer_reviews, avg(overall) OVER v AS reviewer_mean,
+       CAST((unixReviewTime - max(unixReviewTime) OVER v) // 86400 AS INTEGER) AS days_since_last
+FROM r
+WINDOW p AS (PARTITION BY asin ORDER BY unixReviewTime RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       v AS (PARTITION BY reviewerID ORDER BY unixReviewTime RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

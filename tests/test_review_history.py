@@ -8,7 +8,7 @@ from tests.oracle import check
 DAY = 86_400
 
 
-@pytest.mark.parametrize("name", ["late_review_audit", "reviewer_cohort_retention"])
+@pytest.mark.parametrize("name", ["late_review_audit", "reviewer_cohort_retention", "review_history_features"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, folder):
     root = request.getfixturevalue(folder)
