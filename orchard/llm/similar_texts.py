@@ -12,9 +12,10 @@ of a list would take the square of its length, so relations between sets are use
   Jaccard distance is a metric, so sets whose distances to the pivot differ by more than the allowed
   distance cannot be linked.
 
-Candidate pairs are first held against parity bitmaps of fixed size: two sets differ in at least as
-many shingles as their bitmaps in bits, so most chance meetings end there. Only the rest are compared
-shingle by shingle. No link between different components is lost, and nothing is capped.
+Candidate pairs are first held against parity bitmaps: two sets differ in at least as many shingles as
+their bitmaps in bits, so most chance meetings end there. The bitmaps grow with the sets, since many
+shingles on few bits would make any two long texts look alike. Only the rest are compared shingle by
+shingle, and only those that links found before have not already brought together. No link between different components is lost, and nothing is capped.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from orchard.llm.words import Words, mix, shingles, text_blocks
 _RECURS = 4
 #: Shingles with a rank of their own, 2 MB in every task. The order only decides speed, never results.
 _RANKED = 1 << 18
-#: Bits of a set's parity bitmap.
+#: Least number of bits in a set's parity bitmap; larger sets have the next power of two from their size on.
 _PARITY = 1024
 #: Bits of the bitmap that picks the texts to read again, 8 MB in every task.
 _PICKED = 1 << 26
@@ -79,16 +80,24 @@ def _set_ids(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix((sums[offsets[1:]] - sums[offsets[:-1]]) ^ np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def _parities(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Bitmap of each set as longs: a bit is on if an odd number of elements fall on it."""
-    bit = (mix(elements ^ np.uint64(1)) % np.uint64(_PARITY)).astype(np.int64)
-    out = np.empty((len(offsets) - 1, _PARITY // 64), np.int64)
-    for a in range(0, len(out), 1000):
-        bounds = offsets[a : a + 1001]
-        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        odd = np.bincount(owner * _PARITY + bit[bounds[0] : bounds[-1]], minlength=(len(bounds) - 1) * _PARITY) & 1
-        out[a : a + 1000] = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, _PARITY // 64)
-    return out
+def _parities(elements: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(longs, offsets): a bitmap of each set, in which a bit is on if an odd number of elements fall on it."""
+    n = np.diff(offsets)
+    bits = np.maximum(_PARITY, 1 << np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64))
+    starts = np.concatenate(([0], np.cumsum(bits)))
+    at = (mix(elements ^ np.uint64(1)) & np.repeat(bits - 1, n).astype(np.uint64)).astype(np.int64) + np.repeat(starts[:-1], n)
+    out = []
+    for a in range(0, len(n), 1000):
+        b = min(a + 1000, len(n))
+        odd = np.bincount(at[offsets[a] : offsets[b]] - starts[a], minlength=starts[b] - starts[a]) & 1
+        out.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+    return np.concatenate(out), starts // 64
+
+
+def _folded(bitmap: str, size: str) -> str:
+    """SQL for a bitmap as it would be with only ``size`` longs, a power of two up to its own length."""
+    rest = f"aggregate(sequence(i + {size}, size({bitmap}) - 1, {size}), p, (x, j) -> x ^ {bitmap}[j])"
+    return f"if(size({bitmap}) = {size}, {bitmap}, transform(slice({bitmap}, 1, {size}), (p, i) -> {rest}))"
 
 
 def _picked(keys: DataFrame) -> np.ndarray:
@@ -114,14 +123,14 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
         for batch in batches:
             for first, end, words in text_blocks(batch.column(1)):
                 elements, offsets = _ordered_sets(words, size, *order.value)
-                n, parity = np.diff(offsets), _parities(elements, offsets)
+                n, (parity, parity_starts) = np.diff(offsets), _parities(elements, offsets)
                 kept = np.where(n > 0, n - (n * percent + 99) // 100 + 1, 0)
                 starts = np.concatenate(([0], np.cumsum(kept)))
                 prefix = elements[np.arange(starts[-1]) + np.repeat(offsets[:-1] - starts[:-1], kept)].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array(_set_ids(elements, offsets)), pa.array(n),
                      pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(prefix)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * parity.shape[1], pa.int32()), pa.array(parity.ravel()))],
+                     pa.ListArray.from_arrays(pa.array(parity_starts, pa.int32()), pa.array(parity))],
                     names=["text_key", "set_id", "n_shingles", "prefix", "parity"])
 
     signed = saved(texts.select("text_key", "text").mapInArrow(sign, "text_key bigint, set_id bigint, n_shingles bigint, prefix array<bigint>, parity array<bigint>"))
@@ -157,7 +166,8 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
     def measured(pairs: DataFrame) -> DataFrame:
         """``pairs`` (a, b) that can be linked, with their distance from the whole sets."""
         side = lambda name: bitmaps.select(F.col("set_id").alias(name), F.struct("n_shingles", "parity").alias(f"{name}_set"))
-        differ = F.expr("aggregate(zip_with(a_set.parity, b_set.parity, (p, q) -> bit_count(p ^ q)), 0, (total, n) -> total + n)")
+        shorter = "least(size(a_set.parity), size(b_set.parity))"
+        differ = F.expr(f"aggregate(zip_with({_folded('a_set.parity', shorter)}, {_folded('b_set.parity', shorter)}, (p, q) -> bit_count(p ^ q)), 0, (total, n) -> total + n)")
         possible = (100 + percent) * differ <= (100 - percent) * (F.col("a_set.n_shingles") + F.col("b_set.n_shingles"))
         pairs = saved(pairs.join(side("a"), "a").join(side("b"), "b").where(possible).select("a", "b"))
         used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -180,14 +190,15 @@ def similar_text_classes(texts: DataFrame, size: int, percent: int) -> DataFrame
 
     stars = entries.where("set_id != pivot").where(can_reach("n", "at", "pivot_n", "pivot_at")).select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct()
     near = measured(stars)
+    groups = saved(connected_components(near.where("linked").select("a", "b"))).withColumnRenamed("node", "set_id")
     known = entries.join(near.withColumnsRenamed({"a": "set_id", "b": "pivot"}), ["set_id", "pivot"], "left").select(
         "element", "set_id", "n", "at", F.expr("set_id = pivot").alias("is_pivot"), F.expr("set_id = pivot or coalesce(linked, false)").alias("linked"),
-        F.expr("if(set_id = pivot, 0.0, distance)").alias("distance"))
+        F.expr("if(set_id = pivot, 0.0, distance)").alias("distance")).join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     # an entry that cannot even meet an equally long set has no partner left from here on
     useful = known.where(can_reach("n", "at", "n", "at") | F.expr(f"(100 + {percent}) * (n - at) >= {percent} * (n + n * {percent} / 100)")).where("not is_pivot")
     far = useful.where("not linked").alias("x")
     margin = 1 - percent / 100 + 1e-9
-    rest = (far.join(useful.alias("y"), F.expr("x.element = y.element and x.set_id != y.set_id and (y.linked or x.set_id < y.set_id)")
+    rest = (far.join(useful.alias("y"), F.expr("x.element = y.element and x.root != y.root and (y.linked or x.set_id < y.set_id)")
                      & can_reach("x.n", "x.at", "y.n", "y.at") & F.expr(f"coalesce(abs(x.distance - y.distance), 0.0) <= {margin}"))
             .select(F.expr("least(x.set_id, y.set_id)").alias("a"), F.expr("greatest(x.set_id, y.set_id)").alias("b")).distinct())
     links = near.where("linked").select("a", "b").unionByName(measured(rest).where("linked").select("a", "b"))
