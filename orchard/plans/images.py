@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,8 @@ from orchard.sources.tables import read_table
 
 HIDDEN = [128, 64, 32, 16]
 VALIDATION_SHARE = 0.2
+#: Pixel values that a task decodes at a time.
+TASK_VALUES = 8_000_000
 
 
 @pandas_udf(T.ArrayType(T.FloatType()))
@@ -27,12 +31,34 @@ def bytes_to_unit_floats(raw: pd.Series) -> pd.Series:
     return raw.map(lambda b: (np.frombuffer(b, dtype=np.uint8).astype(np.float32) / np.float32(255.0)))
 
 
+def with_unit_floats(images: DataFrame, pixels: str = "pixels") -> DataFrame:
+    """``images`` with the bytes of ``pixels`` (never null) as ``bytes_to_unit_floats`` gives them.
+
+    A few images are decoded at a time, because floats take four times the room of the bytes.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(pixels)
+            raw = batch.column(at).cast(pa.large_binary())
+            starts = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1]
+            first = 0
+            while first < len(raw):
+                end = max(first + 1, int(np.searchsorted(starts, starts[first] + TASK_VALUES, "right")) - 1)
+                values = np.frombuffer(raw.buffers()[2], np.uint8, starts[end] - starts[first], starts[first]) if starts[end] > starts[first] else np.empty(0, np.uint8)
+                floats = pa.ListArray.from_arrays(pa.array(starts[first : end + 1] - starts[first], pa.int32()), pa.array(values.astype(np.float32) / np.float32(255)))
+                columns = batch.slice(first, end - first).columns
+                columns[at] = floats
+                yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+                first = end
+
+    return images.mapInArrow(decode, images.withColumn(pixels, F.lit(None).cast("array<float>")).schema)
+
+
 def image_pixels_normalized(spark: SparkSession, root: str) -> DataFrame:
     """Pixel bytes decoded to [0, 1] floats (row-major, channels last); malformed images left out."""
     images = read_table(spark, root, "images")
     ok = images.where(F.octet_length("pixels") == F.col("height") * F.col("width") * F.col("channels"))
-    return ok.select("image_id", "split", "label", F.octet_length("pixels").cast("int").alias("n_values"),
-                     bytes_to_unit_floats("pixels").alias("pixels"))
+    return with_unit_floats(ok.select("image_id", "split", "label", F.octet_length("pixels").cast("int").alias("n_values"), "pixels"))
 
 
 def image_dense_classifier(spark: SparkSession, root: str, seed: int = 0, max_epochs: int = 100,
@@ -133,7 +159,7 @@ def image_batch_scoring(spark: SparkSession, root: str, model: str, shape: tuple
     fitting = read_table(spark, root, "images").where(
         (F.col("height") == shape[0]) & (F.col("width") == shape[1]) & (F.col("channels") == shape[2])
         & (F.octet_length("pixels") == int(np.prod(shape))))
-    decoded = fitting.select("image_id", "split", "label", F.octet_length("pixels").alias("n_values"), bytes_to_unit_floats("pixels").alias("pixels"))
+    decoded = with_unit_floats(fitting.select("image_id", "split", "label", F.octet_length("pixels").alias("n_values"), "pixels"))
     scored = score_images(decoded, lambda: lambda x: apply_network(layers, x.reshape(-1, *shape).astype(float)))
     return scored.select("image_id", "split", "label", "probability", (F.col("probability") > 0.5).cast("int").alias("predicted"))
 

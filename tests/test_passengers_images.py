@@ -68,3 +68,13 @@ def test_image_classifier_saves_and_reports(spark, sf0001, tmp_path):
     imgs = im.image_pixels_normalized(spark, sf0001)
     for split in {r.split for r in rows}:
         assert sum(r.support for r in rows if r.split == split) == imgs.where(F.col("split") == split).count()
+
+
+def test_pixels_are_decoded_a_few_images_at_a_time(spark, monkeypatch):
+    raw = [bytes(range(i, i + n)) for i, n in enumerate((10, 0, 200, 10, 30))]
+    images = spark.createDataFrame(list(enumerate(raw)), "image_id int, pixels binary").coalesce(1)
+    monkeypatch.setattr(im, "TASK_VALUES", 40)
+    rows = im.with_unit_floats(images).collect()
+    assert [r.image_id for r in rows] == list(range(5))
+    for r in rows:
+        assert r.pixels == [float(np.float32(b) / np.float32(255)) for b in raw[r.image_id]]
