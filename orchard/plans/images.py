@@ -21,7 +21,7 @@ from orchard.sources.tables import read_table
 
 HIDDEN = [128, 64, 32, 16]
 VALIDATION_SHARE = 0.2
-#: Pixel values that a task decodes at a time.
+#: Pixel values that a task decodes, or trains on, at a time.
 TASK_VALUES = 8_000_000
 
 
@@ -70,13 +70,14 @@ def image_dense_classifier(spark: SparkSession, root: str, seed: int = 0, max_ep
     """
     out = out or output_dir(spark, "image_dense_classifier", root)
     px = image_pixels_normalized(spark, root)
-    table = px.select(
+    width = px.select("n_values").first()[0]
+    per_task = max(1, TASK_VALUES // max(width, 1))
+    table = nets.training_partitions(px.select(
         "image_id", F.col("pixels").cast("array<double>").alias("x"), F.array(F.col("label").cast("double")).alias("y"),
         F.when(F.col("split") == "test", F.lit("test"))
         .when(keyed_uniform(seed, F.col("image_id")) < VALIDATION_SHARE, F.lit("val")).otherwise(F.lit("train"))
         .alias("role"), "split", "label",
-    ).cache()
-    width = table.select(F.size("x")).first()[0]
+    ), per_task).cache()
     # inputs are centred on the training mean image inside the network
     mean_img = (table.where(F.col("role") == "train").select(F.posexplode("x").alias("i", "v"))
                 .groupBy("i").agg(F.avg("v").alias("m")).orderBy("i").collect())
@@ -84,7 +85,7 @@ def image_dense_classifier(spark: SparkSession, root: str, seed: int = 0, max_ep
     # tanh hidden units and a small step generalise from a few dozen images
     spec = nets.NetSpec([width, *HIDDEN, 1], hidden="tanh", output="sigmoid", loss="bce", lr=lr, batch=8, seed=seed,
                         x_shift=shift, x_scale=[1.0] * width)
-    train = nets.training_partitions(table.where(F.col("role") == "train")).cache()
+    train = nets.training_partitions(table.where(F.col("role") == "train"), per_task).cache()
     val = table.where(F.col("role") == "val")
     has_val = val.limit(1).count() > 0
     store = ModelStore(spark, os.path.join(out, "models"), {**spec.__dict__, "max_epochs": max_epochs, "patience": patience}, table)

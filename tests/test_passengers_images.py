@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from orchard.plans import images as im
 from orchard.plans import passengers as ps
+from orchard.sources.tables import SCHEMAS
 from tests.oracle import check
 
 
@@ -78,3 +79,14 @@ def test_pixels_are_decoded_a_few_images_at_a_time(spark, monkeypatch):
     assert [r.image_id for r in rows] == list(range(5))
     for r in rows:
         assert r.pixels == [float(np.float32(b) / np.float32(255)) for b in raw[r.image_id]]
+
+
+def test_training_images_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(0)
+    rows = [(i, "test" if i % 5 == 0 else "train", i % 2, 4, 4, 3, draw.bytes(48)) for i in range(40)]
+    spark.createDataFrame(rows, SCHEMAS["images"]).write.parquet(str(tmp_path / "images.parquet"))
+    fit, tasks = im.nets.fit, []
+    monkeypatch.setattr(im, "TASK_VALUES", 10 * 48)
+    monkeypatch.setattr(im.nets, "fit", lambda data, *args, **options: tasks.append(data.rdd.getNumPartitions()) or fit(data, *args, **options))
+    report = im.image_dense_classifier(spark, str(tmp_path), max_epochs=1, out=str(tmp_path / "out")).collect()
+    assert tasks[0] > 1 and sum(r.support for r in report) == 40
