@@ -36,28 +36,30 @@ def word2vec_vectors(sentences: DataFrame, col: str, size: int, min_count: int,
     return vectors.join(counts, "word").select("word", F.col("count").cast("bigint").alias("count"), "vector")
 
 
+def paired_blocks(vectors: DataFrame, queries: DataFrame | None = None) -> DataFrame:
+    """Query words and candidates, each copied to every pair of blocks (qb, cb) in which it is compared."""
+    unit = vectors.select("word", F.col("vector").cast("array<double>").alias("vector"))
+    qwords = unit if queries is None else unit.join(queries.select("word").distinct(), "word", "left_semi")
+    blocks = max(1, -(-vectors.count() // BLOCK_WORDS))
+    query_blocks = blocks if queries is None else max(1, -(-qwords.count() // BLOCK_WORDS))
+    block = lambda n: F.pmod(F.xxhash64("word"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    as_query = qwords.select(block(query_blocks).alias("qb"), every(blocks).alias("cb"), F.lit(True).alias("is_query"), "word", "vector")
+    as_cand = unit.select(every(query_blocks).alias("qb"), block(blocks).alias("cb"), F.lit(False).alias("is_query"), "word", "vector")
+    return as_query.unionByName(as_cand)
+
+
 def nearest_words(vectors: DataFrame, k: int, queries: DataFrame | None = None) -> DataFrame:
     """For each query word (all words by default): its k most cosine-similar other words.
 
     Exact and fully distributed: words are hashed into blocks of about
     BLOCK_WORDS, every (query block, candidate block) pair is one group
     scored as a dense matrix product inside a task, each group keeps only the
-    top k per query word, and a final window keeps the overall top k. No
-    vector passes through the Spark driver. Ties go to the neighbour first in
-    code-point order.
+    top k per query word, and a final window keeps the overall top k. Query
+    words have blocks of their own, so a few of them meet every other word
+    once. No vector passes through the Spark driver. Ties go to the neighbour
+    first in code-point order.
     """
-    spark = vectors.sparkSession
-    n_words = vectors.count()
-    blocks = max(1, -(-n_words // BLOCK_WORDS))
-    unit = vectors.select("word", F.col("vector").cast("array<double>").alias("vector")).withColumn(
-        "block", F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int"))
-    qwords = unit if queries is None else unit.join(queries.select("word").distinct(), "word", "left_semi")
-    ids = spark.range(0, blocks).select(F.col("id").cast("int").alias("other"))
-    as_query = qwords.crossJoin(F.broadcast(ids)).select(
-        F.col("block").alias("qb"), F.col("other").alias("cb"), F.lit(True).alias("is_query"), "word", "vector")
-    as_cand = unit.crossJoin(F.broadcast(ids)).select(
-        F.col("other").alias("qb"), F.col("block").alias("cb"), F.lit(False).alias("is_query"), "word", "vector")
-
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["is_query"]]
         c = pdf[~pdf["is_query"]].sort_values("word", kind="stable")  # by code point
@@ -82,7 +84,7 @@ def nearest_words(vectors: DataFrame, k: int, queries: DataFrame | None = None)
                 out_s.append(float(row[j]))
         return pd.DataFrame({"word": out_w, "neighbour": out_n, "similarity": out_s})
 
-    partial = as_query.unionByName(as_cand).groupBy("qb", "cb").applyInPandas(
+    partial = paired_blocks(vectors, queries).groupBy("qb", "cb").applyInPandas(
         score, "word string, neighbour string, similarity double")
     w = Window.partitionBy("word").orderBy(F.desc("similarity"), "neighbour")
     return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(

@@ -76,3 +76,12 @@ def test_more_text_trains_in_more_tasks(spark, monkeypatch):
     same = np.mean([cosine(f"a{i}", f"a{j}") for i in range(12) for j in range(i)])
     other = np.mean([cosine(f"a{i}", f"b{j}") for i in range(12) for j in range(12)])
     assert same > other + 0.2
+
+
+def test_few_queries_meet_every_word_once(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_WORDS", 4)
+    words = spark.range(40).selectExpr("cast(id as string) as word", "array(1.0D, cast(id as double)) as vector")
+    queries = words.where("word in ('3', '7')").select("word")
+    assert vectors.paired_blocks(words, queries).where("not is_query").count() == 40
+    found = vectors.nearest_words(words, 2, queries).orderBy("word", "rank").collect()
+    assert [(r.word, r.neighbour) for r in found] == [("3", "4"), ("3", "5"), ("7", "8"), ("7", "6")]
