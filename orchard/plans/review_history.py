@@ -52,16 +52,16 @@ def early_stopping_replay(spark: SparkSession, root: str) -> DataFrame:
     return early_stopping(epochs, ["run"], "epoch", "reviews", patience=3, min_deltas=(0, 1), start_epoch=5)
 
 
-def _history(reviews: DataFrame, key: str) -> DataFrame:
-    """(key, t, reviews, rated, stars, last) for every moment ``t`` at which ``key`` has reviews: what lies before it.
+def _product_history(reviews: DataFrame) -> DataFrame:
+    """(asin, unixReviewTime, p_n, product_mean) for every moment at which a product has reviews: what lies before it.
 
-    Reviews of one moment are summed first, so a window holds at most one row for each day.
+    Reviews of one moment are summed first, so the window of a hot product holds at most one row for each day.
     """
-    moments = reviews.where(F.col(key).isNotNull()).groupBy(key, F.col("unixReviewTime").alias("t")).agg(
+    moments = reviews.where("asin is not null").groupBy("asin", "unixReviewTime").agg(
         F.count(F.lit(1)).alias("n"), F.count("overall").alias("n_rated"), F.sum("overall").alias("sum"))
-    before = Window.partitionBy(key).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    return moments.select(key, F.col("t").alias("unixReviewTime"), F.sum("n").over(before).alias("n"),
-                          F.try_divide(F.sum("sum").over(before), F.sum("n_rated").over(before)).alias("mean"), F.max("t").over(before).alias("last"))
+    before = Window.partitionBy("asin").orderBy("unixReviewTime").rowsBetween(Window.unboundedPreceding, -1)
+    return moments.select("asin", "unixReviewTime", F.sum("n").over(before).alias("p_n"),
+                          F.try_divide(F.sum("sum").over(before), F.sum("n_rated").over(before)).alias("product_mean"))
 
 
 def review_history_features(spark: SparkSession, root: str) -> DataFrame:
@@ -69,15 +69,18 @@ def review_history_features(spark: SparkSession, root: str) -> DataFrame:
 
     Training features that don't look ahead: reviews of the same moment do not see each other.
     """
-    reviews = read_table(spark, root, "reviews").distinct()
-    product = _history(reviews, "asin").select("asin", "unixReviewTime", F.col("n").alias("p_n"), F.col("mean").alias("product_mean"))
-    reviewer = _history(reviews, "reviewerID").select("reviewerID", "unixReviewTime", F.col("n").alias("r_n"), F.col("mean").alias("reviewer_mean"), "last")
-    rows = reviews.select("reviewerID", "asin", "unixReviewTime", "overall")
-    # one day of one product or reviewer is a small key, so these joins have no hot one
-    joined = rows.join(product, ["asin", "unixReviewTime"], "left").join(reviewer, ["reviewerID", "unixReviewTime"], "left")
+    # dealt by reviewer once: finding repeats and looking back over a reviewer's own reviews both need no further shuffle
+    reviews = read_table(spark, root, "reviews").repartition("reviewerID").distinct()
+    before = Window.partitionBy("reviewerID").orderBy("unixReviewTime").rangeBetween(Window.unboundedPreceding, -1)
+    dated = F.col("unixReviewTime").isNotNull()
+    rows = reviews.select(
+        "reviewerID", "asin", "unixReviewTime", "overall", F.when(dated, F.count(F.lit(1)).over(before)).otherwise(0).alias("reviewer_reviews"),
+        F.when(dated, F.avg("overall").over(before)).alias("reviewer_mean"), F.max("unixReviewTime").over(before).alias("last"))
+    # one day of one product is a small key, so this join has no hot one
+    joined = rows.join(_product_history(reviews), ["asin", "unixReviewTime"], "left")
     return joined.select(
         "reviewerID", "asin", "unixReviewTime", "overall", F.coalesce("p_n", F.lit(0)).alias("product_reviews"), "product_mean",
-        F.coalesce("r_n", F.lit(0)).alias("reviewer_reviews"), "reviewer_mean", F.floor((F.col("unixReviewTime") - F.col("last")) / 86_400).cast("int").alias("days_since_last"))
+        "reviewer_reviews", "reviewer_mean", F.floor((F.col("unixReviewTime") - F.col("last")) / 86_400).cast("int").alias("days_since_last"))
 
 
 def reviewer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:

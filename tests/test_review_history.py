@@ -20,3 +20,8 @@ def test_late_lines_are_found_across_chunks(spark, tmp_path):
     spark.createDataFrame(rows, "line_id bigint, file_name string, unixReviewTime bigint").write.parquet(str(tmp_path / "review_arrivals.parquet"))
     found = sorted(tuple(r) for r in review_history.late_review_audit(spark, str(tmp_path)).collect())
     assert found == [("a", datetime.date(1970, 2, 1), 1, 4, 2), ("a", datetime.date(1970, 3, 1), 1, 4, 2), ("b", None, 0, 2, 0)]
+
+
+def test_reviews_are_dealt_by_reviewer_only_once(spark, sf0001):
+    plan = review_history.review_history_features(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(reviewerID") == plan.count("FileScan") == 2  # both scans are one shuffle when run
