@@ -17,26 +17,30 @@ TOLERANCE = 1e-5
 def rank_nodes(nodes: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """(id, score, links_in, links_out) of every node; the scores sum to 1.
 
-    ``nodes`` holds distinct ``id`` and ``links`` distinct (source, target) pairs of two different nodes.
+    ``nodes`` holds distinct ``id`` and ``links`` distinct (source, target) pairs of two different ids;
+    links from or to ids that are not among the nodes do not count.
     A node without outgoing links spreads its score evenly over all nodes. Shares are summed before
     they are shuffled, so a node that very many others link to takes no more than one row from each task.
+    Every pass moves all links, so nodes are numbered first and links hold two numbers instead of ids.
     """
-    links = written(links.select("source", "target"))
-    n_out = links.groupBy(F.col("source").alias("id")).agg(F.count("*").alias("links_out"))
-    n_in = links.groupBy(F.col("target").alias("id")).agg(F.count("*").alias("links_in"))
-    degrees = nodes.select("id").join(n_in, "id", "left").join(n_out, "id", "left").fillna(0)
-    ranks = written(degrees.withColumns({"score": F.lit(1.0), "moved": F.lit(1.0)}))
+    numbered = written(nodes.select("id", F.monotonically_increasing_id().alias("node")))
+    number = lambda end: numbered.select(F.col("id").alias(end), F.col("node").alias(f"{end}_node"))
+    links = written(links.join(number("source"), "source").join(number("target"), "target").select(F.col("source_node").alias("source"), F.col("target_node").alias("target")))
+    n_out = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("links_out"))
+    n_in = links.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("links_in"))
+    ranks = written(numbered.select("node").join(n_out, "node", "left").fillna(0).withColumns({"score": F.lit(1.0), "moved": F.lit(1.0)}))
     n = ranks.count()
     scale = 1.0 / max(n, 1)
     while True:
         total, moved = ranks.agg(F.sum(F.when(F.col("links_out") == 0, F.col("score"))), F.max("moved")).first()
         if moved is None or moved <= tolerance:
-            return ranks.select("id", (F.col("score") * scale).alias("score"), "links_in", "links_out")
+            found = numbered.join(ranks, "node").join(n_in, "node", "left").fillna(0, ["links_in"])
+            return found.select("id", (F.col("score") * scale).alias("score"), "links_in", "links_out")
         base = 1 - damping + damping * (total or 0.0) * scale
-        shares = ranks.select(F.col("id").alias("source"), F.try_divide("score", "links_out").alias("share"))
-        inflow = links.join(shares, "source").groupBy(F.col("target").alias("id")).agg(F.sum("share").alias("inflow"))
+        shares = ranks.select(F.col("node").alias("source"), F.try_divide("score", "links_out").alias("share"))
+        inflow = links.join(shares, "source").groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("inflow"))
         score = F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))
-        ranks = written(ranks.join(inflow, "id", "left").select("id", "links_in", "links_out", score.alias("score"), F.abs(score / F.col("score") - 1).alias("moved")))
+        ranks = written(ranks.join(inflow, "node", "left").select("node", "links_out", score.alias("score"), F.abs(score / F.col("score") - 1).alias("moved")))
 
 
 def product_relation_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -44,5 +48,4 @@ def product_relation_rank(spark: SparkSession, root: str) -> DataFrame:
     products = read_table(spark, root, "products").select("asin", "related").dropDuplicates(["asin"])
     ids = products.select(F.col("asin").alias("id"))
     named = products.select(F.col("asin").alias("source"), F.explode(F.array_distinct(F.flatten(F.filter(F.map_values("related"), lambda x: x.isNotNull())))).alias("target"))
-    links = named.where("source <> target").join(ids, F.col("target") == F.col("id"), "left_semi")
-    return rank_nodes(ids, links).withColumnRenamed("id", "asin").select("asin", "score", "links_in", "links_out")
+    return rank_nodes(ids, named.where("source <> target")).withColumnRenamed("id", "asin").select("asin", "score", "links_in", "links_out")

@@ -40,6 +40,12 @@ def test_ranks_solve_the_linear_system(spark):
     assert (rows[2].links_in, rows[2].links_out, rows[4].links_in, rows[4].links_out) == (4, 1, 0, 0)
 
 
+def test_links_to_unknown_nodes_do_not_count(spark):
+    links = spark.createDataFrame([("a", "b"), ("a", "x"), ("y", "b")], "source string, target string")
+    rows = rank_nodes(spark.createDataFrame([("a",), ("b",)], "id string"), links).orderBy("id").collect()
+    assert [(r.id, r.links_in, r.links_out) for r in rows] == [("a", 0, 1), ("b", 1, 0)]
+
+
 def test_product_ranks_sum_to_one(spark, sf0001, odd):
     for folder in (sf0001, odd):
         rows = product_relation_rank(spark, folder).collect()
